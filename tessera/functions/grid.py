@@ -30,10 +30,10 @@ MIN_LON, MAX_LON = -180.0, 180.0
 # An exact zero coordinate is moved to this value before indexing.
 ZERO_NUDGE = 1e-8
 
-_PI = F.lit(math.pi)
-_RAD_PER_DEG_NUM = F.lit(math.pi)
-_DEG_PER_RAD = F.lit(180.0 / math.pi)
-_TWO_PI = F.lit(2.0 * math.pi)
+
+
+def _pi():
+    return F.lit(math.pi)
 
 
 def _col(c) -> Column:
@@ -84,8 +84,8 @@ def mercator_x(lon) -> Column:
 
 def mercator_y(lat) -> Column:
     """Fraction of the world north of `lat` on the Mercator square."""
-    phi = (_col(lat) * _RAD_PER_DEG_NUM) / F.lit(180.0)
-    return (F.lit(1.0) - F.ln(F.tan(phi) + F.lit(1.0) / F.cos(phi)) / _PI) / F.lit(2.0)
+    phi = (_col(lat) * _pi()) / F.lit(180.0)
+    return (F.lit(1.0) - F.ln(F.tan(phi) + F.lit(1.0) / F.cos(phi)) / _pi()) / F.lit(2.0)
 
 
 def _cap(v: Column, hi: Column) -> Column:
@@ -117,7 +117,7 @@ def tile_west(x, n) -> Column:
 
 
 def tile_north(y, n) -> Column:
-    return _DEG_PER_RAD * F.atan(F.sinh(_PI - (_TWO_PI * _col(y).cast("double")) / _col(n)))
+    return F.lit(180.0 / math.pi) * F.atan(F.sinh(_pi() - (F.lit(2.0 * math.pi) * _col(y).cast("double")) / _col(n)))
 
 
 def grid_rows_cols(north, south, east, west, side):

@@ -33,6 +33,43 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as `--py-files` would).
+
+    The zip is written once per application under the checkpoint root, so
+    executors fetch it from shared storage.
+    """
+    import io
+    import os
+    import zipfile
+
+    import pyarrow.fs as pafs
+
+    import tessera
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(tessera.__file__)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = work_path(spark, "pyfiles") + "/tessera.zip"
+    fs, p = pafs.FileSystem.from_uri(target)
+    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(p) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
