@@ -31,7 +31,7 @@ def rollup_partials(levels: DataFrame, keys, step_seconds: int, to_seconds: int,
     return (df.groupBy(*keys, bucket).agg(
         F.sum(c).alias(f"{column}_sum"), F.count(c).alias(f"{column}_count"),
         F.min(c).alias(f"{column}_min"), F.max(c).alias(f"{column}_max"),
-        F.count(F.lit(1)).alias("row_count"))
+        F.count(F.lit(1)).alias("row_count"), F.min("timestamp").alias("first_timestamp"))
         .withColumn("timestamp", bucket_start(bucket, to_seconds)))
 
 
@@ -44,7 +44,7 @@ def merge_partials(rollup: DataFrame, keys, from_seconds: int, to_seconds: int,
     return (df.groupBy(*keys, bucket).agg(
         F.sum(f"{column}_sum").alias(f"{column}_sum"), F.sum(f"{column}_count").alias(f"{column}_count"),
         F.min(f"{column}_min").alias(f"{column}_min"), F.max(f"{column}_max").alias(f"{column}_max"),
-        F.sum("row_count").alias("row_count"))
+        F.sum("row_count").alias("row_count"), F.min("first_timestamp").alias("first_timestamp"))
         .withColumn("timestamp", bucket_start(bucket, to_seconds)))
 
 

@@ -20,10 +20,10 @@ VMS = "fishing_vms_v1"
 TEMPERATURE = "sea_temperature_daily_v2"
 EFFORT = "fishing_effort_monthly_v1"
 
-# dataset id -> (table, row predicate, id column, level payload columns)
+# dataset id -> (table, (column, value) that selects its rows, id column, level payload columns)
 DATASET_TABLES = {
-    AIS: ("fishing_positions", F.col("source") == "ais", "point_id", ["vessel_id", "flag", "gear", "hours"]),
-    VMS: ("fishing_positions", F.col("source") == "vms", "point_id", ["vessel_id", "flag", "gear", "hours"]),
+    AIS: ("fishing_positions", ("source", "ais"), "point_id", ["vessel_id", "flag", "gear", "hours"]),
+    VMS: ("fishing_positions", ("source", "vms"), "point_id", ["vessel_id", "flag", "gear", "hours"]),
     TEMPERATURE: ("sea_temperature", None, "reading_id", ["temperature", "quality"]),
     EFFORT: ("monthly_effort", None, "effort_id", ["flag", "gear", "value"]),
 }
@@ -60,7 +60,7 @@ def raw_points(spark: SparkSession, root: str, dataset_id: str, extra=()) -> Dat
     table, pred, id_col, payload = DATASET_TABLES[dataset_id]
     df = read_table(spark, root, table)
     if pred is not None:
-        df = df.where(pred)
+        df = df.where(F.col(pred[0]) == F.lit(pred[1]))
     cols = ["lat", "lon", "timestamp"] + payload + [id_col] + [c for c in extra if c not in payload]
     return df.select(*cols)
 

@@ -166,3 +166,58 @@ def _config_json(spec: DatasetSpec) -> str:
     import json
 
     return json.dumps(spec.to_config(), sort_keys=True)
+
+
+def reload_months(spark: SparkSession, raw: DataFrame, spec: DatasetSpec, store: Store, dataset: str,
+                  months, rollup_column: str | None = "hours", id_column="point_id") -> None:
+    """Replace whole month partitions of the level table from `raw` and rebuild their rollups.
+
+    Months are replaced in one write; a month without input rows is emptied.
+    """
+    months = sorted(set(months))
+    if not months:
+        return
+    in_months = raw.where(F.to_date(F.date_trunc("month", F.col("timestamp"))).isin(months))
+    checked = validate_positions(in_months)
+    checked.where(F.col("status") == "rejected").select(id_column, "reason").write.mode("append").parquet(
+        store.rejects(dataset))
+    good = checked.where(F.col("status") != "rejected").drop("status", "reason", "lat_out", "lon_out")
+    levels = index_points(usable_points(good), spec)
+    df = levels.withColumn("period", LV.period_column("monthly"))
+    LV.overwrite_partitions(spark, store.levels(dataset), df, ("period", "zoom"), months)
+    schema = LV.stored_schema(levels)
+    if rollup_column is not None:
+        for m in months:
+            start = dt.datetime(m.year, m.month, 1, tzinfo=dt.timezone.utc)
+            nxt = LV.partitions_in(start + dt.timedelta(days=32), start + dt.timedelta(days=33))[0]
+            end = dt.datetime(nxt.year, nxt.month, 1, tzinfo=dt.timezone.utc)
+            rebuild_rollups(spark, store, dataset, spec, rollup_column, schema, start, end)
+    stored = LV.read_levels(spark, store.levels(dataset), schema)
+    loads = stored.where(F.col("zoom") == 0).agg(
+        F.min("timestamp").alias("start_date"), F.max("timestamp").alias("end_date")).select(
+        F.lit(dataset).alias("dataset_id"), F.lit(_config_json(spec)).alias("config"), "start_date", "end_date")
+    C.upsert_catalog(spark, store.catalog, loads)
+
+
+def touched_months(rows: DataFrame) -> list:
+    """Calendar months (first days) of the valid rows' timestamps; one small collect."""
+    valid = usable_points(rows)
+    return sorted(r["m"] for r in valid.select(F.to_date(F.date_trunc("month", "timestamp")).alias("m"))
+                  .distinct().collect())
+
+
+def refresh_ten_days_marked(spark: SparkSession, store: Store, dataset: str, spec: DatasetSpec, column: str,
+                            level_schema, start: dt.datetime, end: dt.datetime, mark: str) -> None:
+    """Rebuild every ten-day bucket overlapping [start, end) from the whole level table.
+
+    Rebuilt rows carry `mark` (the run date) and `group_date`, the earliest
+    time of the group's level rows.  Other buckets are not rewritten.
+    """
+    buckets = ten_day_buckets(start, end)
+    b_start = dt.datetime.fromtimestamp(buckets[0] * R.TEN_DAYS, dt.timezone.utc)
+    b_end = dt.datetime.fromtimestamp((buckets[-1] + 1) * R.TEN_DAYS, dt.timezone.utc)
+    levels = LV.read_levels(spark, store.levels(dataset), level_schema)
+    rows = levels.where((F.col("timestamp") >= F.lit(b_start)) & (F.col("timestamp") < F.lit(b_end)))
+    ten = ten_day_rollup(daily_rollup(rows, spec, column), spec, column)
+    ten = ten.withColumns({"mark": F.lit(mark), "group_date": F.col("first_timestamp")})
+    write_ten_days(spark, ten, store.ten_days(dataset), buckets)
