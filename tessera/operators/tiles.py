@@ -128,13 +128,23 @@ def _position_mvt_group(name: str, columns):
     return encode
 
 
-def position_mvt(levels: DataFrame, name: str, columns, spec: DatasetSpec) -> DataFrame:
+# Most positions one point tile may hold; a denser tile raises instead of being cut.
+MAX_POINTS_PER_TILE = 5_000_000
+
+
+def position_mvt(levels: DataFrame, name: str, columns, spec: DatasetSpec,
+                 max_points: int = MAX_POINTS_PER_TILE) -> DataFrame:
     """Point vector tiles of raw positions, one layer named after the dataset.
 
     A point tile holds every position of the tile, so its size grows with
-    the tile's data; callers restrict zoom and time range first.
+    the tile's data: tiles are sized first (one small aggregation) and the
+    job raises if one holds more than `max_points`, rather than truncating.
     """
     df = levels.select("zoom", "pos", "htime", "lat", "lon", *columns)
+    biggest = df.groupBy("zoom", "pos").count().agg(F.max("count")).first()[0]
+    if biggest is not None and biggest > max_points:
+        raise ValueError(f"a point tile holds {biggest} positions, above the limit of {max_points}; "
+                         "restrict the zoom or date range")
     df = df.withColumns({"x": F.pmod(F.col("pos"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("zoom"))).cast("int"),
                          "y": F.floor(F.col("pos") / F.call_function("shiftleft", F.lit(1).cast("long"), F.col("zoom"))).cast("int")})
     return df.groupBy("zoom", "pos").applyInPandas(_position_mvt_group(name, list(columns)), HEATMAP_MVT_SCHEMA)
