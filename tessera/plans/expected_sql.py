@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected results of several jobs, stated as SQL in the DuckDB dialect.
 
 Each constant is an independent statement of one job's result over the raw
 tables registered as views under their names; tests run it in DuckDB and
