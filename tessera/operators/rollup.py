@@ -72,3 +72,14 @@ def buckets_overlapping(start, end, seconds: int):
     first = math.floor(s / seconds) if s >= 0 else -((-s) // seconds)
     last = (e - 1) // seconds if e - 1 >= 0 else -((-(e - 1)) // seconds)
     return list(range(int(first), int(last) + 1))
+
+
+def heatmap_from_rollup(rollup: DataFrame, func: str, interval_seconds: int, from_seconds: int = DAY,
+                        from_bucket: str = "day", keys=("pos", "cell"), column="hours", alias="count") -> DataFrame:
+    """A measure per cell and interval bucket answered from stored partials.
+
+    Partials of finer buckets are merged into the interval's buckets first,
+    so sum, count, min, max and avg equal direct aggregation of level rows.
+    """
+    merged = merge_partials(rollup, keys, from_seconds, interval_seconds, from_bucket, "bucket", column)
+    return merged.select(*keys, "bucket", measure_from_partials(merged, func, column).alias(alias))

@@ -170,3 +170,40 @@ def test_feed_lines_parse_strictly(spark):
     assert got[5].reason == "timestamp_unparseable"
     assert got[6].reason is None and got[6].hours == -1.5
     assert got[7].timestamp == dt.datetime(2023, 5, 1, 10, 0)
+
+
+def test_interval_heatmap_from_rollup_equals_direct_aggregation(spark, small):
+    from tessera.operators import heatmap as H
+    from tessera.operators import rollup as R
+    from tessera.plans.datasets import AIS, dataset_levels, dataset_spec
+
+    spec = dataset_spec(spark, small, AIS)
+    lv = dataset_levels(spark, small, AIS, [2], spec)
+    day = IM.daily_rollup(lv, spec, "hours")
+    for func in ("sum", "count", "min", "max", "avg"):
+        from tessera.spec import Measure
+
+        direct = H.heatmap_interval(lv, spec, "10days", Measure("hours", func, "count"))
+        stored = R.heatmap_from_rollup(day.groupBy("zoom", "pos", "cell", "day").agg(
+            *[F.sum(c).alias(c) for c in ("hours_sum", "hours_count", "row_count")],
+            F.min("hours_min").alias("hours_min"), F.max("hours_max").alias("hours_max"),
+            F.min("first_timestamp").alias("first_timestamp")), func, R.TEN_DAYS)
+        a = {(r.pos, r.cell, r.bucket): r["count"] for r in direct.collect()}
+        b = {(r.pos, r.cell, r.bucket): r["count"] for r in stored.collect()}
+        assert a.keys() == b.keys()
+        for k in a:
+            assert (a[k] is None and b[k] is None) or abs(float(a[k]) - float(b[k])) < 1e-9, (func, k)
+
+
+def test_period_query_and_normalization(spark, small):
+    from tessera.sources.points import normalize_points, scan_query_period
+
+    spark.read.parquet(f"{small}/fishing_positions.parquet").createOrReplaceTempView("positions_view")
+    rows = scan_query_period(spark, "SELECT * FROM positions_view WHERE timestamp >= :start AND timestamp < :end",
+                             dt.date(2024, 1, 15), "monthly")
+    assert rows.where((F.col("timestamp") < "2024-01-01") | (F.col("timestamp") >= "2024-02-01")).count() == 0
+    assert rows.count() > 0
+    # made-up text rows with unconvertible values
+    text = spark.createDataFrame([("1.5", "x", "2024-01-01T00:00:00Z", "2.5")], "lat string, lon string, timestamp string, hours string")
+    r = normalize_points(text, ["hours"], types={"hours": "double"}).first()
+    assert (r.lat, r.lon, r.hours) == (1.5, None, 2.5)
