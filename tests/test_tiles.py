@@ -131,3 +131,11 @@ def test_tile_files_round_trip(spark, small):
         assert mvt.decode_varints(data, 1)[1:] == list(t.data)
     raw = read_tile_file(out, tiles[0].path, compressed=False)
     assert gzip.decompress(raw)[0] == 0x0A
+
+
+def test_pregenerated_tiles_equal_the_tile_rows(spark, small):
+    from tessera.plans.tiles import all_period_tiles, pregenerated_all_tiles
+
+    a = sorted((r.zoom, r.pos, r.path, tuple(r.data)) for r in all_period_tiles(spark, small).collect())
+    b = sorted((r.zoom, r.pos, r.path, tuple(r.data)) for r in pregenerated_all_tiles(spark, small).collect())
+    assert a == b
