@@ -68,8 +68,17 @@ def int_array_tiles(cells: DataFrame, spec: DatasetSpec, tile_keys=("zoom", "pos
 
 
 def encode_int_arrays(tiles: DataFrame, data="data") -> DataFrame:
-    """Add `tile`: the packed uint32 protobuf of each tile's array, built JVM-side."""
-    return tiles.withColumn("tile", E.packed_uint32_message(F.col(data)))
+    """Add `tile`: the packed uint32 protobuf of each tile's array.
+
+    Encoded per Arrow batch with vectorised NumPy (`functions.protobuf`);
+    `functions.encoding.packed_uint32_message` is the same encoding as a
+    JVM expression, fine for small tiles but slow for multi-million-value ones.
+    """
+    from tessera.functions.protobuf import packed_uint32
+    from tessera.session import ship_package
+
+    ship_package(tiles.sparkSession)
+    return tiles.withColumn("tile", packed_uint32(F.col(data)))
 
 
 HEATMAP_MVT_SCHEMA = StructType([StructField("zoom", IntegerType()), StructField("pos", LongType()),

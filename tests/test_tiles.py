@@ -27,6 +27,18 @@ def test_varint_protobuf_matches_worked_example(spark):
     assert mvt.decode_varints(tiles[1], 2) == [0, 127, 128, 16383, 16384, 4294967295]
 
 
+def test_numpy_and_jvm_encodings_agree(spark):
+    from tessera.functions.protobuf import packed_message, packed_uint32
+
+    assert packed_message([53, 71, 2340, 350]).hex() == "0a063547a412de02"
+    arrays = [[0, 1, 127, 128, 300, 16383, 16384, 2 ** 21, 2 ** 28 - 1, 2 ** 28, 4294967295], [], [5] * 200]
+    df = spark.createDataFrame([(a,) for a in arrays], "d array<bigint>")
+    got = df.select(packed_uint32("d").alias("a"), E.packed_uint32_message("d").alias("b")).collect()
+    for a, r in zip(arrays, got):
+        assert bytes(r.a) == bytes(r.b) == packed_message(a)
+        assert mvt.decode_varints(bytes(r.a), 2 if len(bytes(r.a)) < 130 else 3) == a
+
+
 def _cell_rows(spark):
     # One cell of tile 2/1/1: layer 0 has 1.5 on day 19723 and 2 on day 19725, layer 1 has 3 on day 19724.
     rows = [("a", 2, 5, 2340, 19723, 1.5), ("a", 2, 5, 2340, 19725, 2.0), ("b", 2, 5, 2340, 19724, 3.0)]
