@@ -143,6 +143,20 @@ def _dir_value(v) -> str:
     return v.isoformat() if hasattr(v, "isoformat") else str(v)
 
 
+def existing_partitions(path: str, column: str) -> set:
+    """Values of the `column=value` folders directly under `path` (empty if none)."""
+    import pyarrow.fs as pafs
+
+    fs, base = pafs.FileSystem.from_uri(path)
+    try:
+        infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    except (FileNotFoundError, OSError):
+        return set()
+    prefix = f"{column}="
+    return {i.base_name[len(prefix):] for i in infos
+            if i.type == pafs.FileType.Directory and i.base_name.startswith(prefix)}
+
+
 def overwrite_partitions(spark: SparkSession, path: str, df: DataFrame, partition_cols, touched,
                          cluster_keys=None, sort_tail=("htime",)) -> None:
     """Replace the partitions whose first partition value is in `touched`.
@@ -160,8 +174,9 @@ def overwrite_partitions(spark: SparkSession, path: str, df: DataFrame, partitio
     keys = cluster_keys or [*partition_cols, *[c for c in ("pos", "cell") if c in df.columns]]
     (cluster_layout(df, keys, sort_tail).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+    existing = existing_partitions(path, first)
     for p in touched:
-        if p not in present:
+        if p not in present and _dir_value(p) in existing:
             # Overwriting a partition folder with no rows empties it.
             empty = spark.createDataFrame([], df.drop(first).schema)
             w = empty.write.mode("overwrite")
