@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Observation
 
+from tessera.functions.timebucket import bucket_start, rebucket
 from tessera.operators import rollup as R
 from tessera.operators.pyramid import index_points, usable_points, validate_positions
 from tessera.sources import catalog as C
@@ -69,23 +70,75 @@ def ten_day_rollup(daily: DataFrame, spec: DatasetSpec, column: str) -> DataFram
     return R.merge_partials(daily, rollup_keys(spec), R.DAY, R.TEN_DAYS, "day", "bucket", column)
 
 
+EPOCH_MONTH = dt.date(1970, 1, 1)
+
+
+def _previous_month(m: dt.date) -> dt.date:
+    return dt.date(m.year - (m.month == 1), (m.month - 2) % 12 + 1, 1)
+
+
+def rollup_month(spec: DatasetSpec):
+    """Month of the start of a level row's day bucket: the daily rollup partition it feeds."""
+    return F.to_date(F.date_trunc("month", bucket_start(rebucket("htime", spec.step_seconds, R.DAY), R.DAY)))
+
+
+def level_months(months):
+    """Level partitions holding the rows of some bucket-start months.
+
+    Buckets truncate toward zero, so times just before a bucket start at or
+    before the epoch fold into it; those months also read the month before.
+    """
+    out = set(months)
+    out.update(_previous_month(m) for m in months if m <= EPOCH_MONTH)
+    return sorted(out)
+
+
+def rows_for_daily_months(levels: DataFrame, spec: DatasetSpec, months) -> DataFrame:
+    """Level rows whose day bucket starts in one of `months` (prunes level partitions)."""
+    return (levels.where(F.col("period").isin(level_months(months)))
+            .where(rollup_month(spec).isin(sorted(months))))
+
+
+def rows_for_ten_day_buckets(levels: DataFrame, spec: DatasetSpec, buckets) -> DataFrame:
+    """Level rows of some ten-day buckets (prunes level partitions)."""
+    months = set()
+    for b in buckets:
+        lo = dt.datetime.fromtimestamp((b - (1 if b <= 0 else 0)) * R.TEN_DAYS, dt.timezone.utc)
+        hi = dt.datetime.fromtimestamp((b + 1) * R.TEN_DAYS, dt.timezone.utc)
+        months.update(LV.partitions_in(lo, hi, "monthly"))
+    return (levels.where(F.col("period").isin(sorted(months)))
+            .where(rebucket("htime", spec.step_seconds, R.TEN_DAYS).isin(sorted(set(buckets)))))
+
+
+def rebuild_daily_months(spark: SparkSession, store: Store, dataset: str, spec: DatasetSpec, column: str,
+                         level_schema, months) -> None:
+    """Recompute whole daily-rollup months from every stored level row that feeds them."""
+    levels = LV.read_levels(spark, store.levels(dataset), level_schema)
+    rows = rows_for_daily_months(levels, spec, months).drop("period", "batch")
+    write_daily(spark, daily_rollup(rows, spec, column), store.daily(dataset), sorted(months))
+
+
+def rebuild_ten_day_buckets(spark: SparkSession, store: Store, dataset: str, spec: DatasetSpec, column: str,
+                            level_schema, buckets, mark: str | None = None) -> None:
+    """Recompute whole ten-day buckets from every stored level row in them."""
+    levels = LV.read_levels(spark, store.levels(dataset), level_schema)
+    rows = rows_for_ten_day_buckets(levels, spec, buckets).drop("period", "batch")
+    ten = ten_day_rollup(daily_rollup(rows, spec, column), spec, column)
+    if mark is not None:
+        ten = ten.withColumns({"mark": F.lit(mark), "group_date": F.col("first_timestamp")})
+    write_ten_days(spark, ten, store.ten_days(dataset), sorted(set(buckets)))
+
+
 def rebuild_rollups(spark: SparkSession, store: Store, dataset: str, spec: DatasetSpec, column: str,
                     level_schema, start: dt.datetime, end: dt.datetime) -> None:
-    """Recompute daily partitions and ten-day buckets that [start, end) touches."""
+    """Recompute the daily months and ten-day buckets that rows of [start, end) feed."""
     levels = LV.read_levels(spark, store.levels(dataset), level_schema)
-    months = LV.partitions_in(start, end, "monthly")
-    m_start = dt.datetime(months[0].year, months[0].month, 1, tzinfo=dt.timezone.utc)
-    nxt = LV.partitions_in(end, end + dt.timedelta(days=40), "monthly")[0]
-    m_end = dt.datetime(nxt.year, nxt.month, 1, tzinfo=dt.timezone.utc)
-    in_months = levels.where((F.col("timestamp") >= F.lit(m_start)) & (F.col("timestamp") < F.lit(m_end)))
-    day = daily_rollup(in_months, spec, column)
-    write_daily(spark, day, store.daily(dataset), months)
-    buckets = ten_day_buckets(start, end)
-    b_start = dt.datetime.fromtimestamp(buckets[0] * R.TEN_DAYS, dt.timezone.utc)
-    b_end = dt.datetime.fromtimestamp((buckets[-1] + 1) * R.TEN_DAYS, dt.timezone.utc)
-    in_buckets = levels.where((F.col("timestamp") >= F.lit(b_start)) & (F.col("timestamp") < F.lit(b_end)))
-    ten = ten_day_rollup(daily_rollup(in_buckets, spec, column), spec, column)
-    write_ten_days(spark, ten, store.ten_days(dataset), buckets)
+    in_range = levels.where(F.col("period").isin(LV.partitions_in(start, end, "monthly"))).where(
+        (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+    touched = {r[0] for r in in_range.select(rollup_month(spec)).distinct().collect()}
+    touched.update(LV.partitions_in(start, end, "monthly"))
+    rebuild_daily_months(spark, store, dataset, spec, column, level_schema, sorted(touched))
+    rebuild_ten_day_buckets(spark, store, dataset, spec, column, level_schema, ten_day_buckets(start, end))
 
 
 def ten_day_buckets(start: dt.datetime, end: dt.datetime):
@@ -213,11 +266,4 @@ def refresh_ten_days_marked(spark: SparkSession, store: Store, dataset: str, spe
     Rebuilt rows carry `mark` (the run date) and `group_date`, the earliest
     time of the group's level rows.  Other buckets are not rewritten.
     """
-    buckets = ten_day_buckets(start, end)
-    b_start = dt.datetime.fromtimestamp(buckets[0] * R.TEN_DAYS, dt.timezone.utc)
-    b_end = dt.datetime.fromtimestamp((buckets[-1] + 1) * R.TEN_DAYS, dt.timezone.utc)
-    levels = LV.read_levels(spark, store.levels(dataset), level_schema)
-    rows = levels.where((F.col("timestamp") >= F.lit(b_start)) & (F.col("timestamp") < F.lit(b_end)))
-    ten = ten_day_rollup(daily_rollup(rows, spec, column), spec, column)
-    ten = ten.withColumns({"mark": F.lit(mark), "group_date": F.col("first_timestamp")})
-    write_ten_days(spark, ten, store.ten_days(dataset), buckets)
+    rebuild_ten_day_buckets(spark, store, dataset, spec, column, level_schema, ten_day_buckets(start, end), mark)
