@@ -207,3 +207,23 @@ def test_period_query_and_normalization(spark, small):
     text = spark.createDataFrame([("1.5", "x", "2024-01-01T00:00:00Z", "2.5")], "lat string, lon string, timestamp string, hours string")
     r = normalize_points(text, ["hours"], types={"hours": "double"}).first()
     assert (r.lat, r.lon, r.hours) == (1.5, None, 2.5)
+
+
+def test_pre_epoch_rows_stay_in_their_rollup_buckets(spark):
+    from tessera.streaming import ingest as S
+
+    # made-up device-reset times around the epoch
+    rows = [(10.0, 20.0, dt.datetime(1969, 12, 31, 23, 59, 59, 999000, tzinfo=UTC), "v", "A", "g", 1.0, 1),
+            (10.0, 20.0, dt.datetime(1970, 1, 1, tzinfo=UTC), "v", "A", "g", 2.0, 2),
+            (10.0, 20.0, dt.datetime(2024, 1, 1, tzinfo=UTC), "v", "A", "g", 4.0, 3)]
+    for how in ("batch", "stream"):
+        store = IM.Store(work_path(spark, f"test-epoch-{how}"))
+        if how == "batch":
+            IM.import_points(spark, _points(spark, rows), SPEC, store, "t")
+        else:
+            S.ingest_batch(_points(spark, rows), 0, SPEC, store, "t")
+        day = spark.read.parquet(store.daily("t")).where("zoom = 0")
+        got = sorted((r.day, r.hours_sum, r.row_count) for r in day.collect())
+        assert got == [(0, 3.0, 2), (19723, 4.0, 1)], how
+        ten = spark.read.parquet(store.ten_days("t")).where("zoom = 0")
+        assert sorted((int(r.bucket), r.hours_sum) for r in ten.collect()) == [(0, 3.0), (1972, 4.0)], how
