@@ -9,9 +9,7 @@ from tessera.functions.timebucket import rebucket
 from tessera.operators import filters as FL
 from tessera.operators import heatmap as H
 from tessera.operators import rollup as R
-from tessera.operators.pyramid import index_points, usable_points
-from tessera.plans.datasets import (AIS, TEMPERATURE, VMS, dataset_levels, dataset_spec, dataset_specs,
-                                    raw_points, read_table)
+from tessera.plans.datasets import AIS, TEMPERATURE, VMS, dataset_levels, dataset_spec, dataset_specs, read_table
 from tessera.spec import Measure, check_same_grid
 
 LEVEL_COLUMNS = ["zoom", "pos", "cell", "htime", "lat", "lon", "timestamp",

@@ -11,7 +11,7 @@ from tessera.operators import interaction as I
 from tessera.operators import legend as L
 from tessera.operators import totals as T
 from tessera.operators.pyramid import cell_area
-from tessera.plans.datasets import AIS, EFFORT, VMS, catalog, dataset_levels, dataset_spec, read_table
+from tessera.plans.datasets import AIS, VMS, catalog, dataset_levels, dataset_spec, read_table
 from tessera.plans.heatmaps import _tagged_levels
 from tessera.spec import DatasetSpec
 
