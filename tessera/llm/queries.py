@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, personal_data, sentencepiece_bpe, toxicity
+from tessera.llm import decontamination, main_text, personal_data, sentencepiece_bpe, simhash, toxicity
 from tessera.session import ship_package
 
 
@@ -85,3 +85,17 @@ def personal_data_found(spark: SparkSession, root: str) -> DataFrame:
         return F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, personal_data.KINDS), digest(joined(F.col("exact"))).alias("base_sha256"), joined(F.concat("exact", "added")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    ship_package(spark)
+    pages = table(spark, root, "pages").select("page_id", "url", main_text.extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def simhash_components(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies it belongs to."""
+    ship_package(spark)
+    groups = simhash.simhash_groups(table(spark, root, "documents"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
