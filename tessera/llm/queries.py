@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, main_text, personal_data, sentencepiece_bpe, simhash, toxicity
+from tessera.llm import decontamination, licences, main_text, personal_data, perspectives, sentencepiece_bpe, simhash, toxicity
 from tessera.session import ship_package
 
 
@@ -24,15 +24,15 @@ def digest(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def encoded_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Number and digest of each document's token ids, and the digest of the text decoded from them.
+def piece_vocabulary(folder: str | None = None) -> sentencepiece_bpe.Vocabulary:
+    """Vocabulary of piece_bpe_32k.model in `folder`, by default $TOKENIZER_DIR."""
+    return sentencepiece_bpe.Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
-    `tokenizer_dir` holds piece_bpe_32k.model; by default it is $TOKENIZER_DIR.
-    """
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the text decoded from them."""
     ship_package(spark)
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    vocabulary = sentencepiece_bpe.Vocabulary.load(os.path.join(folder, "piece_bpe_32k.model"))
-    return sentencepiece_bpe.encode_documents(table(spark, root, "documents"), vocabulary).select(
+    return sentencepiece_bpe.encode_documents(table(spark, root, "documents"), piece_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
@@ -99,3 +99,13 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     ship_package(spark)
     groups = simhash.simhash_groups(table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Known licence sentences and licences of every document."""
+    return licences.find_licences(table(spark, root, "documents"))
+
+
+def rotated_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation from the view of each of its speakers."""
+    return perspectives.rotate_perspectives(table(spark, root, "conversations"))
