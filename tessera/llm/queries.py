@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, licences, main_text, personal_data, perspectives, sentencepiece_bpe, simhash, toxicity
+from tessera.llm import decontamination, licences, main_text, personal_data, perspectives, repeated_text, sentencepiece_bpe, similar_vectors, simhash, toxicity
 from tessera.session import ship_package
 
 
@@ -109,3 +109,17 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def rotated_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation from the view of each of its speakers."""
     return perspectives.rotate_perspectives(table(spark, root, "conversations"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the text that smaller document ids hold too."""
+    ship_package(spark)
+    found = repeated_text.remove_repeated_text(table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    ship_package(spark)
+    return similar_vectors.link_similar_vectors(table(spark, root, "embeddings"))
