@@ -159,19 +159,21 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]})
 
 
-def train_toxicity(labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 3_000) -> ToxicityModel:
-    """Train on `labelled` (doc_id, text, toxic 0/1).
-
-    About `max_rows` rows, chosen by a hash of their id, are used; rows
-    without a label are left out.  A term is a feature if one in a
-    hundred toxic or clean texts has it and its rates differ at least e^2-fold;
-    common words would only add up over long texts.  Without toxic and clean rows to tell apart, every text
-    scores 0.
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 3_000) -> ToxicityModel:
+    """Train on the texts of `docs` (doc_id, text) that `labels` (doc_id, toxic 0/1) covers.
+
+    About `max_rows` labels, chosen by a hash of their id, are used, so they
+    can be sent to all tasks; labels without an id or value are left out, and
+    an id labelled twice is toxic if one label says so.  A term is a feature
+    if one in a hundred toxic or clean texts has it and its rates differ at
+    least e^2-fold; common words would only add up over long texts.  Without
+    toxic and clean rows to tell apart, every text scores 0.
     """
-    labelled = labelled.where("toxic IS NOT NULL").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    total = labelled.count()
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    total = labels.count()
     if total > max_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * max_rows / total))
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1e6 * max_rows / total))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
     n_toxic, n_clean = labelled.select(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not n_toxic or not n_clean:
         return ToxicityModel({}, -30.0)
