@@ -12,34 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, personal_data, sentencepiece_bpe, simhash, toxicity
-from tessera.llm.queries import piece_vocabulary, table, toxicity_model
-from tessera.session import ship_package, work_path
+from tessera.llm.queries import piece_vocabulary, prepare, table, toxicity_model
+from tessera.session import work_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones among them, doesn't reject."""
-    ship_package(spark)
+    prepare(spark)
     model = toxicity_model(docs, table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    ship_package(spark)
+    prepare(spark)
     groups = simhash.simhash_groups(docs, shingle=3, max_bits=3)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages, or with less than one word in twenty inside them."""
-    ship_package(spark)
+    prepare(spark)
     found = decontamination.find_contamination(docs, table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with the kind of data in place of each address and number."""
-    ship_package(spark)
+    prepare(spark)
     field = personal_data.train_field(docs)
     masked = docs.withColumn("text", personal_data.mask_personal_data(F.col("text"), field))
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -47,7 +47,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again."""
-    ship_package(spark)
+    prepare(spark)
     vocabulary = piece_vocabulary()
     encoded = docs.select("doc_id", "lang", "source", "text", sentencepiece_bpe.encode_text(F.col("text"), vocabulary).alias("ids"))
     same = sentencepiece_bpe.decode_ids(F.col("ids"), vocabulary) == F.coalesce("text", F.lit(""))

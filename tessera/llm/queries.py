@@ -14,11 +14,19 @@ from pyspark.sql import functions as F
 from tessera.llm import decontamination, licences, main_text, personal_data, perspectives, repeated_text, sentencepiece_bpe, similar_vectors, simhash, toxicity
 from tessera.session import ship_package
 
+TEXTS_PER_BATCH = 1_000
+
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def prepare(spark: SparkSession) -> None:
+    """Send this package to the Python workers, and hand them texts, which can be long, in small batches."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def digest(text: Column) -> Column:
     """Lower-case hexadecimal SHA-256 of a text in UTF-8."""
     return F.sha2(text.cast("binary"), 256)
@@ -31,7 +39,7 @@ def piece_vocabulary(folder: str | None = None) -> sentencepiece_bpe.Vocabulary:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text decoded from them."""
-    ship_package(spark)
+    prepare(spark)
     return sentencepiece_bpe.encode_documents(table(spark, root, "documents"), piece_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -47,13 +55,12 @@ def held_out() -> Column:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Model trained on the labelled documents that aren't held out."""
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.train_toxicity(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.train_toxicity(docs, labels.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and decision of every document."""
-    ship_package(spark)
+    prepare(spark)
     docs = table(spark, root, "documents").select("doc_id", "text")
     model = toxicity_model(docs, table(spark, root, "labels"))
     scored = toxicity.score_toxicity(docs, model)
@@ -62,7 +69,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that each document shares with passages of the benchmark, and whether they make it contaminated."""
-    ship_package(spark)
+    prepare(spark)
     found = decontamination.find_contamination(table(spark, root, "documents").select("doc_id", "text"), table(spark, root, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
@@ -71,7 +78,7 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_data_found(spark: SparkSession, root: str) -> DataFrame:
     """Counts of each document's personal data by exact patterns, and all its spans as kind:start:end."""
-    ship_package(spark)
+    prepare(spark)
     docs = table(spark, root, "documents").select("doc_id", "text")
     field = personal_data.train_field(docs)
     found = docs.select("doc_id", personal_data.personal_data_spans(F.col("text"), field).alias("found")).select("doc_id", "found.*")
@@ -89,14 +96,14 @@ def personal_data_found(spark: SparkSession, root: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
-    ship_package(spark)
+    prepare(spark)
     pages = table(spark, root, "pages").select("page_id", "url", main_text.extract_main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies it belongs to."""
-    ship_package(spark)
+    prepare(spark)
     groups = simhash.simhash_groups(table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -113,7 +120,7 @@ def rotated_conversations(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the text that smaller document ids hold too."""
-    ship_package(spark)
+    prepare(spark)
     found = repeated_text.remove_repeated_text(table(spark, root, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
@@ -121,5 +128,5 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 
 def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.9 or more."""
-    ship_package(spark)
+    prepare(spark)
     return similar_vectors.link_similar_vectors(table(spark, root, "embeddings"))

@@ -24,7 +24,7 @@ SPACE = "▁"
 _NO_PAIR = np.iinfo(np.int64).max
 _SHIFT = np.int64(1 << 22)  # above every piece id plus code point
 _CHUNK_CHARS = 1_000_000
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 300_000
 
 
 def _one_mark_per_byte(error: UnicodeError):
@@ -35,7 +35,7 @@ codecs.register_error("sentencepiece", _one_mark_per_byte)
 
 
 class KnownWords:
-    """Ids of the words met so far in a task, in one flat array; emptied when it holds half a million words."""
+    """Ids of the words met so far in a task, in one flat array; emptied when it would hold more than 300,000 words."""
 
     def __init__(self) -> None:
         self.number: dict[str, int] = {}
