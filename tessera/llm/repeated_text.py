@@ -23,8 +23,8 @@ from tessera.llm.components import saved
 LENGTH = 50
 _GRAM = 24
 _SHALLOW = 16
-_CHUNK_BYTES = 2_000_000
-_SHARE_BYTES = 1_000_000
+_CHUNK_BYTES = 4_000_000
+_SHARE_BYTES = 4_000_000
 _BYTE_STEPS = np.array([1 << 8 * k for k in range(1, 8)], np.uint64)
 _ZSTD = pa.Codec("zstd", 1)
 
@@ -133,35 +133,55 @@ def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _find_hashes(batches: Iterator[pd.DataFrame], shares: int) -> Iterator[pd.DataFrame]:
-    """Per share of the hashes: those of one document here (with its id), those of several, and for the latter all ids."""
+    """Per share of the hashes: those of one document here (with its id), those of several, and for the latter all ids.
+
+    Inside a share, 32 bits tell hashes apart; ids are kept as distances from the smallest.
+    """
     for rows in batches:
         for part in _chunks(rows[rows["id"].notna()]):
             ids = part["id"].to_numpy(np.int64)
+            if not len(ids):
+                continue
+            base = int(ids.min())
+            away = (ids - base).astype(np.min_scalar_type(int(ids.max()) - base))
             _, _, _, hashes, text = runs(part["data"].tolist())
-            pairs = np.unique(np.rec.fromarrays([hashes, ids[text]], names="hash,id"))
-            several = np.r_[False, pairs.hash[1:] == pairs.hash[:-1]]
-            several |= np.r_[several[1:], False]
-            share = (pairs.hash >> np.uint64(32)) % np.uint64(shares)
-            order = np.argsort(share, kind="stable")
-            for group in np.split(order, np.flatnonzero(np.diff(share[order])) + 1) if len(order) else ():
-                one, more = pairs[group[~several[group]]], pairs[group[several[group]]]
-                yield pd.DataFrame({"share": [int(share[group[0]])], "one": [one.hash.tobytes()], "one_ids": [one.id.tobytes()],
-                                    "more": [more.hash.tobytes()], "more_ids": [more.id.tobytes()]})
+            share, low, away = (hashes >> np.uint64(32)) % np.uint64(shares), hashes.astype(np.uint32), away[text]
+            order = np.lexsort((away, low, share))
+            share, low, away = share[order], low[order], away[order]
+            same = (share[1:] == share[:-1]) & (low[1:] == low[:-1])
+            once = np.r_[True, ~(same & (away[1:] == away[:-1]))][: len(low)]
+            share, low, away = share[once], low[once], away[once]
+            several = np.r_[False, (share[1:] == share[:-1]) & (low[1:] == low[:-1])][: len(low)]
+            several |= np.r_[several[1:], False][: len(low)]
+            edges = np.r_[0, np.flatnonzero(np.diff(share)) + 1, len(share)]
+            packed = []
+            for a, b in zip(edges[:-1], edges[1:]):
+                if b > a:
+                    more = several[a:b]
+                    packed.append((int(share[a]), base, away.itemsize, low[a:b][~more].tobytes(), away[a:b][~more].tobytes(), low[a:b][more].tobytes(), away[a:b][more].tobytes()))
+            yield pd.DataFrame(packed, columns=["share", "base", "width", "one", "one_ids", "more", "more_ids"])
 
 
 def _joined(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _ids(rows: pd.DataFrame, column: str) -> np.ndarray:
+    return np.concatenate([base + np.frombuffer(away, f"u{width}").astype(np.int64) for base, width, away in zip(rows["base"], rows["width"], rows[column])])
+
+
 def _shared_hashes(rows: pd.DataFrame) -> pd.DataFrame:
     """Documents and hashes of one share, where the hash occurs in several documents."""
-    one, ids, more = _joined(rows["one"], np.uint64), _joined(rows["one_ids"], np.int64), _joined(rows["more"], np.uint64)
-    found, inverse = np.unique(one, return_inverse=True)
-    smallest, largest = np.full(len(found), np.iinfo(np.int64).max), np.full(len(found), np.iinfo(np.int64).min)
-    np.minimum.at(smallest, inverse, ids)
-    np.maximum.at(largest, inverse, ids)
-    shared = (smallest < largest)[inverse] | np.isin(one, more)
-    return pd.DataFrame({"id": np.r_[ids[shared], _joined(rows["more_ids"], np.int64)], "hash": np.r_[one[shared], more].view(np.int64)})
+    one, ids, more = _joined(rows["one"], np.uint32), _ids(rows, "one_ids"), _joined(rows["more"], np.uint32)
+    order = np.argsort(one, kind="stable")
+    one, ids = one[order], ids[order]
+    if len(one):
+        edge = np.flatnonzero(np.r_[True, one[1:] != one[:-1]])
+        size = np.diff(np.r_[edge, len(one)])
+        shared = np.repeat(np.minimum.reduceat(ids, edge) < np.maximum.reduceat(ids, edge), size) | np.isin(one, more)
+        one, ids = one[shared], ids[shared]
+    share = int(rows["share"].iloc[0])
+    return pd.DataFrame({"id": np.r_[ids, _ids(rows, "more_ids")], "hash": share << 32 | np.r_[one, more].astype(np.int64)})
 
 
 def _cut_segments(batches: Iterator[pd.DataFrame], shares: int) -> Iterator[pd.DataFrame]:
@@ -170,14 +190,14 @@ def _cut_segments(batches: Iterator[pd.DataFrame], shares: int) -> Iterator[pd.D
         for part in _chunks(rows):
             ids, texts = part["id"].to_numpy(np.int64), part["data"].tolist()
             data, first, behind, hashes, text = runs(texts)
-            mark = np.uint64(0x9E3779B97F4A7C15)
+            mark, hashes = np.uint64(0x9E3779B97F4A7C15), (hashes >> np.uint64(32)) % np.uint64(shares) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
             wanted = [np.asarray(h, np.int64).view(np.uint64) + np.uint64(k * int(mark) % 2**64) for k, h in enumerate(part["hashes"])]
             kept = np.flatnonzero(np.isin(hashes + text.astype(np.uint64) * mark, np.concatenate(wanted)))
             before, whole = np.cumsum([0, *map(len, texts)]), data.tobytes()
             groups: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
             repeated: dict[int, list[int]] = {}
             for a, b, h, k in sorted(zip(first[kept].tolist(), behind[kept].tolist(), hashes[kept].tolist(), text[kept].tolist()), key=lambda r: ids[r[3]]):
-                share, segment, place = (h >> 32) % shares, whole[a : b + LENGTH - 1], (int(ids[k]), int(a - before[k]))
+                share, segment, place = h >> 32, whole[a : b + LENGTH - 1], (int(ids[k]), int(a - before[k]))
                 known = groups.setdefault(share, {}).setdefault(segment, [])
                 if known and known[0][0] < place[0]:
                     repeated.setdefault(share, []).extend((*place, place[1] + len(segment)))
@@ -185,13 +205,15 @@ def _cut_segments(batches: Iterator[pd.DataFrame], shares: int) -> Iterator[pd.D
                     known.append(place)
             for share, segments in groups.items():
                 each = [(segment, place) for segment, places in segments.items() for place in places]
-                yield pd.DataFrame({"share": [share], "segments": [b"".join(s for s, _ in each)], "sizes": [np.array([len(s) for s, _ in each], np.int32).tobytes()],
+                joined = b"".join(s for s, _ in each)
+                yield pd.DataFrame({"share": [share], "segments": [_ZSTD.compress(joined, asbytes=True)], "sizes": [np.array([len(s) for s, _ in each], np.int32).tobytes()],
                                     "places": [np.array([p for _, p in each], np.int64).tobytes()], "repeated": [np.array(repeated.get(share, []), np.int64).tobytes()]})
 
 
 def _compare_segments(rows: pd.DataFrame) -> pd.DataFrame:
     """Repeated bytes [start, end) of one share's segments, by document."""
-    sizes, places, whole = _joined(rows["sizes"], np.int32), _joined(rows["places"], np.int64).reshape(-1, 2), b"".join(rows["segments"])
+    sizes, places = _joined(rows["sizes"], np.int32), _joined(rows["places"], np.int64).reshape(-1, 2)
+    whole = b"".join(_ZSTD.decompress(s, int(np.frombuffer(n, np.int32).sum()), asbytes=True) for s, n in zip(rows["segments"], rows["sizes"]))
     ends = np.cumsum(sizes, dtype=np.int64)
     found = [tuple(r) for r in _joined(rows["repeated"], np.int64).reshape(-1, 3).tolist()]
     first: dict[bytes, list[tuple[int, int]]] = {}
@@ -239,7 +261,7 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = 1 + total // _SHARE_BYTES
     packed = texts.mapInPandas(_pack, "id long, size long, packed binary")
-    hashes = packed.mapInPandas(lambda b: _find_hashes(b, shares), "share long, one binary, one_ids binary, more binary, more_ids binary")
+    hashes = packed.mapInPandas(lambda b: _find_hashes(b, shares), "share long, base long, width int, one binary, one_ids binary, more binary, more_ids binary")
     shared = hashes.groupBy("share").applyInPandas(_shared_hashes, "id long, hash long").groupBy("id").agg(F.collect_list("hash").alias("hashes"))
     segments = packed.join(shared, "id").mapInPandas(
         lambda b: _cut_segments(b, shares), "share long, segments binary, sizes binary, places binary, repeated binary")
