@@ -95,7 +95,7 @@ def _heatmap_mvt_group(pdf: pd.DataFrame) -> pd.DataFrame:
         ne, se = mvt.pixel(lat1, lon1, z, x, y), mvt.pixel(lat0, lon1, z, x, y)
         props = {"cell": int(r.cell), "lat": float(lat0), "lon": float(lon0)}
         for b, v in zip(r.buckets, r.bucket_values):
-            props[str(int(b))] = float(v) if v is not None else None
+            props[str(int(b))] = int(v)
         feats.append((mvt.GEOM_POLYGON, mvt.polygon_geometry([sw, nw, ne, se]), props))
     return pd.DataFrame({"zoom": [z], "pos": [int(pdf["pos"].iat[0])], "x": [x], "y": [y],
                          "tile": [mvt.encode_layer("main", feats)]})
@@ -104,10 +104,11 @@ def _heatmap_mvt_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def heatmap_mvt(values: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Vector heatmap tiles: one polygon per cell with cell, lat, lon and one property per bucket.
 
-    `values` has zoom, pos, cell, bucket and value; buckets are gathered per
+    Values are scaled as in integer-array tiles.  `values` has zoom, pos, cell, bucket and value; buckets are gathered per
     cell before tiles are grouped, and each tile is encoded by a small
     Python helper inside `applyInPandas`.
     """
+    values = values.withColumn("value", E.scale_to_uint32(E.exact("value")))
     per_cell = values.groupBy("zoom", "pos", "cell").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "value"))).alias("_bv"))
     per_cell = per_cell.select("zoom", "pos", "cell", F.col("_bv.bucket").alias("buckets"),

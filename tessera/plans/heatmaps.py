@@ -140,7 +140,7 @@ def _ts(text):
 
 def attribute_filtered_rows(spark: SparkSession, root: str, zoom=2, pos=5,
                             start="2024-01-01T00:00:00Z", end="2024-03-31T23:59:59.999Z",
-                            predicate="gear = 'trawlers' OR hours > 1") -> DataFrame:
+                            predicate="gear = 'trawlers' OR lat > 30") -> DataFrame:
     """Level rows of a tile and date range that satisfy a checked layer predicate."""
     spec = dataset_spec(spark, root, AIS)
     lv = FL.filter_tile(dataset_levels(spark, root, AIS, [zoom], spec), zoom, pos)

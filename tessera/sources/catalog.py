@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -91,12 +92,18 @@ def write_catalog(spark: SparkSession, catalog: DataFrame, path: str) -> DataFra
     return spark.read.parquet(path)
 
 
+def stored_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog stored at `path`, empty if there is none yet; any other failure to read it is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "dataset_id string, config string, start_date timestamp, end_date timestamp, created_at timestamp")
+
+
 def upsert_catalog(spark: SparkSession, path: str, loads: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Upsert loads into the catalog stored at `path` (or into `existing`) and store it."""
     if existing is None:
-        try:
-            existing = spark.read.parquet(path)
-        except Exception:
-            existing = spark.createDataFrame([], "dataset_id string, config string, start_date timestamp, "
-                                                 "end_date timestamp, created_at timestamp")
+        existing = stored_catalog(spark, path)
     return write_catalog(spark, upsert(existing, loads), path)

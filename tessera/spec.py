@@ -69,7 +69,6 @@ class DatasetSpec:
     def filter_columns(self) -> tuple:
         """Columns a layer filter may reference."""
         cols = list(self.search_columns)
-        cols += [c for c in self.extra_columns if c not in cols]
         cols += [c for c in BASE_FILTER_COLUMNS if c not in cols]
         return tuple(cols)
 

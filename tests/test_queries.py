@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tessera.operators import filters as FL
@@ -43,6 +44,20 @@ def test_unlisted_columns_and_subqueries_are_rejected(spark, pred):
         FL.filter_attributes(_levels(spark), pred, ALLOWED)
 
 
+@pytest.mark.parametrize("pred", ["reflect('java.lang.System', 'getProperty', 'user.dir') IS NOT NULL", "vessel_id = 3",
+                                  "upper(gear) = 'TRAWLERS'", "gear IN (1, 2)"])
+def test_functions_and_text_compared_with_numbers_are_rejected(spark, pred):
+    with pytest.raises(FL.FilterRejected):
+        FL.filter_attributes(_levels(spark), pred, ALLOWED)
+
+
+def test_usual_predicates_pass_and_later_errors_keep_their_type(spark):
+    pred = "gear IN ('trawlers', 'x') AND NOT hours BETWEEN 1 AND -2 AND timestamp >= '2024-01-01' AND vessel_id IS NOT NULL AND htime > 1.5"
+    assert FL.filter_attributes(_levels(spark), pred, ALLOWED).count() == 3
+    with pytest.raises(ArithmeticException):
+        spark.sql("SELECT 1 / 0").collect()
+
+
 def test_text_in_predicates_compares_exactly(spark):
     out = FL.filter_attributes(_levels(spark), "gear = 'Trawlers' OR gear = ' trawlers'", ALLOWED)
     assert out.count() == 0
