@@ -36,8 +36,8 @@ def cell_series(scaled: DataFrame, keys, bucket: str, width: int) -> DataFrame:
     """Per cell: first and last bucket and the zero-filled, bucket-major, layer-minor values."""
     g = scaled.groupBy(*keys).agg(
         F.min(bucket).alias("first"), F.max(bucket).alias("last"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(bucket), F.col("scaled")))).alias("_m"))
-    return g.select(*keys, "first", "last", E.dense_values("first", "last", "_m", width).alias("values"))
+        F.array_sort(F.collect_list(F.struct(F.col(bucket).alias("bucket"), "scaled"))).alias("_buckets"))
+    return g.select(*keys, "first", "last", E.dense_values("_buckets", width).alias("values"))
 
 
 def cell_totals(tagged: DataFrame, keys, layers, column="hours", tag="tag") -> DataFrame:

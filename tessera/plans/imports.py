@@ -82,47 +82,47 @@ def rollup_month(spec: DatasetSpec):
     return F.to_date(F.date_trunc("month", bucket_start(rebucket("htime", spec.step_seconds, R.DAY), R.DAY)))
 
 
-def level_months(months):
-    """Level partitions holding the rows of some bucket-start months.
+def level_periods(months, grain="monthly"):
+    """Partitions of a monthly or yearly level table that hold the rows of some bucket-start months.
 
     Buckets truncate toward zero, so times just before a bucket start at or
     before the epoch fold into it; those months also read the month before.
     """
     out = set(months)
     out.update(_previous_month(m) for m in months if m <= EPOCH_MONTH)
-    return sorted(out)
+    return sorted({m.replace(month=1) for m in out} if LV.GRAINS[grain] == "year" else out)
 
 
-def rows_for_daily_months(levels: DataFrame, spec: DatasetSpec, months) -> DataFrame:
+def rows_for_daily_months(levels: DataFrame, spec: DatasetSpec, months, grain="monthly") -> DataFrame:
     """Level rows whose day bucket starts in one of `months` (prunes level partitions)."""
-    return (levels.where(F.col("period").isin(level_months(months)))
+    return (levels.where(F.col("period").isin(level_periods(months, grain)))
             .where(rollup_month(spec).isin(sorted(months))))
 
 
-def rows_for_ten_day_buckets(levels: DataFrame, spec: DatasetSpec, buckets) -> DataFrame:
+def rows_for_ten_day_buckets(levels: DataFrame, spec: DatasetSpec, buckets, grain="monthly") -> DataFrame:
     """Level rows of some ten-day buckets (prunes level partitions)."""
-    months = set()
+    periods = set()
     for b in buckets:
         lo = dt.datetime.fromtimestamp((b - (1 if b <= 0 else 0)) * R.TEN_DAYS, dt.timezone.utc)
         hi = dt.datetime.fromtimestamp((b + 1) * R.TEN_DAYS, dt.timezone.utc)
-        months.update(LV.partitions_in(lo, hi, "monthly"))
-    return (levels.where(F.col("period").isin(sorted(months)))
+        periods.update(LV.partitions_in(lo, hi, grain))
+    return (levels.where(F.col("period").isin(sorted(periods)))
             .where(rebucket("htime", spec.step_seconds, R.TEN_DAYS).isin(sorted(set(buckets)))))
 
 
 def rebuild_daily_months(spark: SparkSession, store: Store, dataset: str, spec: DatasetSpec, column: str,
-                         level_schema, months) -> None:
+                         level_schema, months, grain="monthly") -> None:
     """Recompute whole daily-rollup months from every stored level row that feeds them."""
     levels = LV.read_levels(spark, store.levels(dataset), level_schema)
-    rows = rows_for_daily_months(levels, spec, months).drop("period", "batch")
+    rows = rows_for_daily_months(levels, spec, months, grain).drop("period", "batch")
     write_daily(spark, daily_rollup(rows, spec, column), store.daily(dataset), sorted(months))
 
 
 def rebuild_ten_day_buckets(spark: SparkSession, store: Store, dataset: str, spec: DatasetSpec, column: str,
-                            level_schema, buckets, mark: str | None = None) -> None:
+                            level_schema, buckets, mark: str | None = None, grain="monthly") -> None:
     """Recompute whole ten-day buckets from every stored level row in them."""
     levels = LV.read_levels(spark, store.levels(dataset), level_schema)
-    rows = rows_for_ten_day_buckets(levels, spec, buckets).drop("period", "batch")
+    rows = rows_for_ten_day_buckets(levels, spec, buckets, grain).drop("period", "batch")
     ten = ten_day_rollup(daily_rollup(rows, spec, column), spec, column)
     if mark is not None:
         ten = ten.withColumns({"mark": F.lit(mark), "group_date": F.col("first_timestamp")})
@@ -130,15 +130,15 @@ def rebuild_ten_day_buckets(spark: SparkSession, store: Store, dataset: str, spe
 
 
 def rebuild_rollups(spark: SparkSession, store: Store, dataset: str, spec: DatasetSpec, column: str,
-                    level_schema, start: dt.datetime, end: dt.datetime) -> None:
+                    level_schema, start: dt.datetime, end: dt.datetime, grain="monthly") -> None:
     """Recompute the daily months and ten-day buckets that rows of [start, end) feed."""
     levels = LV.read_levels(spark, store.levels(dataset), level_schema)
-    in_range = levels.where(F.col("period").isin(LV.partitions_in(start, end, "monthly"))).where(
+    in_range = levels.where(F.col("period").isin(LV.partitions_in(start, end, grain))).where(
         (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
     touched = {r[0] for r in in_range.select(rollup_month(spec)).distinct().collect()}
     touched.update(LV.partitions_in(start, end, "monthly"))
-    rebuild_daily_months(spark, store, dataset, spec, column, level_schema, sorted(touched))
-    rebuild_ten_day_buckets(spark, store, dataset, spec, column, level_schema, ten_day_buckets(start, end))
+    rebuild_daily_months(spark, store, dataset, spec, column, level_schema, sorted(touched), grain)
+    rebuild_ten_day_buckets(spark, store, dataset, spec, column, level_schema, ten_day_buckets(start, end), grain=grain)
 
 
 def ten_day_buckets(start: dt.datetime, end: dt.datetime):
@@ -201,9 +201,9 @@ def import_points(spark: SparkSession, raw: DataFrame, spec: DatasetSpec, store:
                              F.max(F.unix_micros("timestamp")).alias("e")).first()
             if ext["s"] is not None:
                 rebuild_rollups(spark, store, dataset, spec, rollup_column, schema,
-                                _from_micros(ext["s"]), _from_micros(ext["e"]) + dt.timedelta(milliseconds=1))
+                                _from_micros(ext["s"]), _from_micros(ext["e"]) + dt.timedelta(milliseconds=1), grain)
         else:
-            rebuild_rollups(spark, store, dataset, spec, rollup_column, schema, start, end)
+            rebuild_rollups(spark, store, dataset, spec, rollup_column, schema, start, end, grain)
     loads = stored.where(F.col("zoom") == 0).agg(
         F.min("timestamp").alias("start_date"), F.max("timestamp").alias("end_date")).select(
         F.lit(dataset).alias("dataset_id"), F.lit(_config_json(spec)).alias("config"), "start_date", "end_date")

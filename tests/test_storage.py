@@ -68,6 +68,15 @@ def test_daily_load_keeps_rest_of_month_unless_clearing(spark):
     assert sorted({r.point_id for r in _stored(spark, store).collect()}) == [8]
 
 
+def test_yearly_level_tables_feed_their_rollups(spark):
+    store = IM.Store(work_path(spark, "test-yearly"))
+    rows = [_row(1, 5), _row(2, 31), _row(3, 2, month=3)]
+    IM.import_points(spark, _points(spark, rows), SPEC, store, "t", grain="yearly")
+    assert {r.period for r in _stored(spark, store).select("period").distinct().collect()} == {dt.date(2024, 1, 1)}
+    for path in (store.daily("t"), store.ten_days("t")):
+        assert spark.read.parquet(path).where("zoom = 0").agg(F.sum("row_count")).first()[0] == len(rows)
+
+
 def test_rollups_equal_direct_aggregation(spark, small):
     from tessera.plans.datasets import AIS, dataset_levels, dataset_spec
 
