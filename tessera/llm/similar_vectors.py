@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by search in a flat proximity graph.
 
 Vectors are dealt to overlapping cluster shards.  Each shard links every
-vector to a few neighbours, pruned so that they lie in different directions;
-the lists that a vector gets in several shards are united.  Then every vector
-is searched for: a greedy walk from the shard's medoid, widened over all
-neighbours within range.  Found pairs are verified in double precision, and a
+vector to a few neighbours, pruned so that they lie in different directions,
+and to the nearest of ever smaller random draws, which lead out of tight
+groups; the lists that a vector gets in several shards are united.  Then every
+vector is searched for: a greedy walk from itself and the shard's medoid,
+widened over all neighbours within range.  Found pairs are verified in double precision, and a
 sample of vectors compared with all rows audits the recall.
 """
 
@@ -61,9 +62,13 @@ def pruned_neighbours(x: np.ndarray, degree: int = DEGREE, widening: float = 1.2
 
     A candidate is dropped if a nearer neighbour is much closer to it than
     the row is (robust pruning), but the lists are filled up with the nearest.
+    Behind them stand the two nearest of random draws of a quarter of the rows,
+    a sixteenth and so on: the nearest of all may belong to one tight group.
+    The last place leads back to a row that is in nobody's list of the nearest.
     """
     n, pool = len(x), min(len(x) - 1, 2 * degree)
-    out = np.full((n, degree), -1)
+    draws = [size for k in range(1, 16) if (size := n >> 2 * k) >= 2]
+    out, rng = np.full((n, degree + 2 * len(draws) + 1), -1), np.random.default_rng(0)
     if pool < 1:
         return out
     for start in range(0, n, 512):
@@ -81,6 +86,15 @@ def pruned_neighbours(x: np.ndarray, degree: int = DEGREE, widening: float = 1.2
             kept &= ~(covered & kept[:, j : j + 1])
         ranked = np.argsort(~kept, axis=1, kind="stable")[:, :degree]
         out[rows, : ranked.shape[1]] = np.take_along_axis(candidates, ranked, axis=1)
+        for k, size in enumerate(draws):
+            drawn = rng.integers(n, size=(len(rows), size))
+            best = np.argpartition(-np.take_along_axis(near, drawn, axis=1), 1, axis=1)[:, :2]
+            out[rows, degree + 2 * k : degree + 2 * k + 2] = np.take_along_axis(drawn, best, axis=1)
+    nearest = out[:, :degree]
+    for row in np.nonzero(np.bincount(nearest[nearest >= 0], minlength=n) == 0)[0]:
+        hosts = nearest[row][nearest[row] >= 0]
+        free = hosts[out[hosts, -1] < 0]
+        out[free[:2], -1] = row
     return out
 
 
@@ -93,10 +107,12 @@ def range_search(x: np.ndarray, neighbours: np.ndarray, least: float, slack: flo
         lines = np.arange(len(queries))[:, None]
         seen = np.zeros((len(queries), n + 1), bool)
         seen[:, [medoid, n]] = True
+        seen[lines[:, 0], queries] = True
         beam = np.full((len(queries), _BEAM), n)
         score = np.full(beam.shape, -2.0)
         opened = np.ones(beam.shape, bool)
         beam[:, 0], score[:, 0], opened[:, 0] = medoid, x[queries] @ x[medoid], False
+        beam[:, 1], score[:, 1], opened[:, 1] = queries, 1, False
         while not opened.all():  # open the best row of each beam that isn't open yet
             pick = np.where(opened, -3, score).argmax(axis=1)
             live = ~opened[lines[:, 0], pick]
@@ -120,7 +136,7 @@ def range_search(x: np.ndarray, neighbours: np.ndarray, least: float, slack: flo
             query = np.repeat(query, neighbours.shape[1])
             near = np.where(near < 0, n, near)
             new = ~reached[query, near]
-            query, near = np.unique(np.stack([query[new], near[new]]), axis=1)
+            query, near = np.divmod(np.unique(query[new] * (n + 1) + near[new]), n + 1)
             close = np.concatenate([np.einsum("pd,pd->p", x[queries[query[k : k + 50_000]]], x[near[k : k + 50_000]])
                                     for k in range(0, len(query), 50_000)] or [np.empty(0)])
             query, row = query[close >= least - slack], near[close >= least - slack]

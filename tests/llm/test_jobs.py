@@ -98,6 +98,17 @@ def test_similar_vectors_are_linked(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in range(601, 605))
 
 
+def test_pairs_beside_a_large_group_are_linked(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(501, 64))
+    x = np.vstack([centres[:1] + 0.1 * rng.normal(size=(500, 64)), np.repeat(centres[1:], 2, axis=0) + 0.1 * rng.normal(size=(1000, 64))])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    a, b = similar_vectors.range_search(x, similar_vectors.pruned_neighbours(x), 0.9)
+    found = np.zeros((1500, 1500), bool)
+    found[a, b] = found[b, a] = True  # a link is found from either end
+    assert (found == (x @ x.T >= 0.9)).all()
+
+
 def test_held_out_toxicity(spark):
     # the largest test table: with a few dozen toxic rows in four languages there is little to learn
     labels = spark.read.parquet(f"{folder('sf0.1')}/labels.parquet").where("toxic IS NOT NULL")
