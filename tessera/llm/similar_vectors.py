@@ -6,7 +6,8 @@ and to the nearest of ever smaller random draws, which lead out of tight
 groups; the lists that a vector gets in several shards are united.  Then every
 vector is searched for: a greedy walk from itself and the shard's medoid,
 widened over all neighbours within range.  Found pairs are verified in double precision, and a
-sample of vectors compared with all rows audits the recall.
+sample of vectors compared with all rows audits the recall.  Where the search
+stays below the wanted recall, all vectors are compared in blocks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _BEAM = 12
 _SHARD_ROWS = 1_000
 _SAMPLE_ROWS = 20_000
 _AUDITED = 200
+_BLOCK_ROWS = 4_000
 
 
 def unit_vectors(vectors: pd.Series) -> list[bytes | None]:
@@ -149,7 +151,12 @@ def range_search(x: np.ndarray, neighbours: np.ndarray, least: float, slack: flo
 
 
 def _recall(classes: DataFrame, links: DataFrame, least: float, total: int) -> float:
-    """Share of the links of some vectors, compared with all rows, that were found."""
+    """Share of its links that were found for the average of some vectors, compared with all rows.
+
+    Vectors with about as many links (1, 2 to 3, 4 to 7, ...) are averaged
+    apart and the lowest average counts, so that large groups can't hide the
+    loss of small ones.
+    """
     asked = classes.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000)) < int(1e6 * min(1, _AUDITED / total)) + 1).limit(5 * _AUDITED).toPandas()
     if not len(asked):
         return 1.0
@@ -161,9 +168,30 @@ def _recall(classes: DataFrame, links: DataFrame, least: float, total: int) -> f
                 row, query = np.nonzero(_matrix(rows["vector"]) @ queries.T >= least)
                 yield pd.DataFrame({"a": rows["id"].to_numpy()[row], "b": ids[query]})
 
-    true = classes.mapInPandas(compare, "a long, b long").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    hit, wanted = true.join(links.withColumn("hit", F.lit(1)), ["a", "b"], "left").agg(F.count("hit"), F.count("*")).first()
-    return hit / wanted if wanted else 1.0
+    true = classes.mapInPandas(compare, "a long, b long").where("a != b").select(F.col("b").alias("asked"), F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    each = true.join(links.withColumn("hit", F.lit(1)), ["a", "b"], "left").groupBy("asked").agg((F.count("hit") / F.count("*")).alias("share"), F.floor(F.log2(F.count("*"))).alias("size"))
+    lowest = each.groupBy("size").agg(F.avg("share").alias("share")).agg(F.min("share")).first()[0]
+    return 1.0 if lowest is None else lowest
+
+
+def compare_all(classes: DataFrame, least: float, total: int) -> DataFrame:
+    """All pairs a < b of `classes` (id, vector: unit length, packed) with a cosine of at least `least`, by comparing every block of vectors with every other."""
+    count = -(-total // _BLOCK_ROWS)
+    placed = classes.withColumn("own", F.pmod(F.xxhash64("id", F.lit(2)), F.lit(count)))
+    met = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+           .select("id", "vector", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        low, high = rows[rows["own"] == rows["low"]], rows[rows["own"] == rows["high"]]
+        x, y, a, b = _matrix(low["vector"]), _matrix(high["vector"]), low["id"].to_numpy(), high["id"].to_numpy()
+        found = [np.empty((2, 0), np.int64)]
+        for start in range(0, len(x) if len(y) else 0, 512):
+            i, j = np.nonzero(x[start : start + 512] @ y.T >= least)
+            found.append(np.stack([a[start + i], b[j]]))
+        pairs = np.sort(np.hstack(found), axis=0)
+        return pd.DataFrame({"a": pairs[0], "b": pairs[1]})[pairs[0] != pairs[1]].drop_duplicates()
+
+    return met.groupBy("low", "high").applyInPandas(compare, "a long, b long")
 
 
 def find_links(classes: DataFrame, least: float, overlap: int, total: int) -> DataFrame:
@@ -209,9 +237,10 @@ def link_similar_vectors(vectors: DataFrame, least: float = 0.9, overlap: int =
     id reachable by links, and `kept` marks the row that bears it.  Vectors
     that are null, zero or hold null or non-finite numbers have no links.
     Equal vectors are compared as one.  Links are found, not guessed: none is
-    below `least`, and if the audit finds less than `least_recall` of them,
-    the search is repeated with twice the overlap.  The clusters are fitted
-    on about 20,000 vectors.  Rows repeated under one id count as one vector;
+    below `least`.  If an audit finds less than `least_recall` of them, for
+    vectors with many links or with few, the search is repeated with twice the
+    overlap, and once that reaches all shards, all vectors are compared.  The
+    clusters are fitted on about 20,000 vectors.  Rows repeated under one id count as one vector;
     other columns are left out.
     """
 
@@ -226,7 +255,10 @@ def link_similar_vectors(vectors: DataFrame, least: float = 0.9, overlap: int =
         links = saved(find_links(classes.select("id", "vector"), least, overlap, total))
         recall = _recall(classes.select("id", "vector"), links, least, total)
         logging.getLogger(__name__).info("recall %.4f with an overlap of %d shards", recall, overlap)
-        if recall >= least_recall or overlap * _SHARD_ROWS >= total:
+        if recall >= least_recall:
+            break
+        if overlap * _SHARD_ROWS >= total:
+            links = saved(compare_all(classes.select("id", "vector"), least, total))
             break
         overlap *= 2
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -109,6 +109,19 @@ def test_pairs_beside_a_large_group_are_linked(spark):
     assert (found == (x @ x.T >= 0.9)).all()
 
 
+def test_links_that_the_search_misses_are_found_by_comparing_all(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(101, 16))
+    x = np.vstack([centres[:1] + 0.02 * rng.normal(size=(100, 16)), np.repeat(centres[1:], 2, axis=0) + 0.02 * rng.normal(size=(200, 16))])
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    search = similar_vectors.find_links
+    monkeypatch.setattr(similar_vectors, "find_links", lambda *a: search(*a).where("b < 100"))  # the large group alone
+    monkeypatch.setattr(similar_vectors, "_BLOCK_ROWS", 70)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    got = {r.vec_id: r.n_links for r in similar_vectors.link_similar_vectors(frame).collect()}
+    assert [got[k] for k in range(300)] == ((x @ x.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_held_out_toxicity(spark):
     # the largest test table: with a few dozen toxic rows in four languages there is little to learn
     labels = spark.read.parquet(f"{folder('sf0.1')}/labels.parquet").where("toxic IS NOT NULL")
