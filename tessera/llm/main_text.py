@@ -37,6 +37,12 @@ BESIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "disqus footer login menu modal nav navbar navigation newsletter notice notices popup promo promotion related replies responses "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Of these names, those of texts that can be longer than the article.
+_FOREIGN_NAMES = frozenset("comment comments consent cookie cookies disclaimer disqus related replies responses".split())
+#: Words that may stand beside a listed one in a name, as in site-footer; others change its sense, as in has-sidebar.
+_FILLERS = frozenset(
+    "area article articles bar block bottom box button buttons container entry inner item items left link links list main outer page post posts "
+    "primary right secondary section site top wrap wrapper".split())
 _HEADERS = frozenset({"header", "masthead"})  # beside an article; inside one they hold its headline
 _ARTICLES = frozenset({"article", "main"})
 _PARAGRAPHS = frozenset("p pre li td th dd dt blockquote h1 h2 h3 h4 h5 h6".split())  # pass their points on
@@ -49,6 +55,9 @@ class Element:
     parent: Element | None
     beside: bool = False  # this element or one around it is no part of an article
     in_article: bool = False
+    names: frozenset[str] = frozenset()  # words in its names that put it beside the article
+    holds: frozenset[str] = frozenset()  # article and main, if they are inside
+    own_chars: int = 0  # of text outside links
     points: float = 0.0
     chars: int = 0
     link_chars: int = 0
@@ -66,13 +75,45 @@ class Block:
     link_chars: int
 
 
-def _is_beside(tag: str, attributes: str, parent: Element) -> bool:
-    if parent.beside or tag in BESIDE:
-        return True
+def _names_beside(tag: str, attributes: str, parent: Element) -> frozenset[str]:
+    """Words in an element's names by which it is no part of an article."""
     if tag in _WHOLE_PAGE:
-        return False
-    names = {part for m in _NAMES.finditer(attributes) for part in _NAME_PART.findall((m[1] or m[2] or m[3] or "").lower())} if attributes else set()
-    return bool(names & BESIDE_NAMES) or (not parent.in_article and (tag in _HEADERS or bool(names & _HEADERS)))
+        return frozenset()
+    listed = BESIDE_NAMES if parent.in_article else BESIDE_NAMES | _HEADERS
+    found = {tag} & listed
+    for m in _NAMES.finditer(attributes or ""):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            parts = set(_NAME_PART.findall(name))
+            if parts <= listed | _FILLERS:
+                found |= parts & listed
+    return frozenset(found)
+
+
+def _set_aside(root: Element, blocks: list[Block]) -> None:
+    """Mark the elements that their names put beside the article, with all inside.
+
+    Names don't count for an element that holds the page's <main>, its only
+    articles or, if it has none, most of its text.
+    """
+    for block in blocks:
+        up: Element | None = None if block.element.beside else block.element
+        while up:
+            up.own_chars += len(block.text) - block.link_chars
+            up = up.parent
+    free, todo = False, [root]
+    while todo and not free:  # an article outside all named elements
+        here = todo.pop()
+        free = here.tag in _ARTICLES
+        todo += [e for e in here.children if not e.beside and not e.names]
+    todo = [root]
+    while todo:
+        here = todo.pop()
+        if here.names and not here.beside:
+            needed = "main" in here.holds or not free and (bool(here.holds) or not root.holds and 2 * here.own_chars > root.own_chars)
+            here.beside = not needed or bool(here.names & _FOREIGN_NAMES)
+        for e in here.children:
+            e.beside = e.beside or here.beside
+        todo += here.children
 
 
 def parse(page: str) -> tuple[Element, list[Block]]:
@@ -123,11 +164,16 @@ def parse(page: str) -> tuple[Element, list[Block]]:
                     found = found.parent
                 here = found.parent if found.tag in same else here
             if tag != "hr":
-                new = Element(tag, here, _is_beside(tag, m["attributes"], here), here.in_article or tag in _ARTICLES)
+                new = Element(tag, here, here.beside or tag in BESIDE, here.in_article or tag in _ARTICLES, _names_beside(tag, m["attributes"], here))
                 here.children.append(new)
+                up = here if tag in _ARTICLES and not new.beside else None
+                while up:
+                    up.holds |= {tag}
+                    up = up.parent
                 here = new
     say(page[at:].partition("<!--")[0])
     finish()
+    _set_aside(root, blocks)
     return root, blocks
 
 

@@ -113,6 +113,14 @@ def test_main_text_leaves_out_what_stands_beside_the_article():
     assert [main_text(p) for p in (None, "", "plain  text", "<p>a<!-- b", "<p title=\"x")] == ["", "", "plain text", "a", "<p title=\"x"]
 
 
+def test_names_that_contain_a_listed_word_keep_the_article():
+    text = "A first paragraph, long enough to count, with some commas."
+    for page in (f"<div class='content-sidebar-wrap'><article><p>{text}</article></div>", f"<div class='layout has-sidebar'><div><p>{text}</div></div>",
+                 f"<div id=search><main><p>{text}</main></div>", f"<div class=widget><p>{text}</div><p><a href=/>Home</a></p>"):
+        assert main_text(page) == text
+    assert main_text(f"<div><p>{text}</div><div class='post-comments'><article><p>{text * 9}</article></div><div class='site-footer'><p>{text}</div>") == text
+
+
 def test_label_model_separates_toxic_votes_from_noise():
     rng = np.random.default_rng(0)
     toxic = rng.random(4000) < 0.1
