@@ -3,7 +3,8 @@
 Each block of text passes points for its length and commas to the elements
 around it, fewer the farther up.  An element's points are discounted by the
 share of its text that lies in links.  The element with the most points is
-the article; neighbours with enough points of their own belong to it.
+the article; neighbours with enough points of their own belong to it, and so
+do headlines, paragraphs, lists and the like beside it.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ _FILLERS = frozenset(
 _HEADERS = frozenset({"header", "masthead"})  # beside an article; inside one they hold its headline
 _ARTICLES = frozenset({"article", "main"})
 _PARAGRAPHS = frozenset("p pre li td th dd dt blockquote h1 h2 h3 h4 h5 h6".split())  # pass their points on
+_TEXTS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6 hgroup ul ol dl table figure".split())  # beside the best element, they belong to it
 _WHOLE_PAGE = frozenset({"", "html", "body", *_ARTICLES})
 
 
@@ -197,9 +199,12 @@ def main_text(page: str | None) -> str:
     if not candidates:
         return ""
     best = max(candidates.values(), key=lambda e: e.score)  # the first of equals
-    chosen = {id(best)}
-    for near in best.parent.children if best.parent and best.tag not in _ARTICLES else ():
-        if not near.beside and (near.score >= 0.2 * best.score or near.tag == "p" and near.chars >= 80 and near.link_chars < 0.25 * near.chars):
+    least = 0.2 * best.score
+    while best.parent and best.tag not in _ARTICLES and best.parent.chars == best.chars:  # a wrapper of nothing else
+        best = best.parent
+    chosen, around = {id(best)}, best.parent if best.tag not in _ARTICLES else None
+    for near in around.children if around else ():
+        if not near.beside and (near.score >= least or near.tag in _TEXTS and near.link_chars < 0.25 * near.chars):
             chosen.add(id(near))
 
     def inside(element: Element | None) -> bool:
@@ -207,7 +212,7 @@ def main_text(page: str | None) -> str:
             element = element.parent
         return element is not None
 
-    return "\n".join(b.text for b in blocks if inside(b.element))
+    return "\n".join(b.text for b in blocks if inside(b.element) or b.element is around and b.link_chars < 0.25 * len(b.text))
 
 
 def extract_main_text(page: Column) -> Column:

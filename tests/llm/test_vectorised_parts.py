@@ -121,6 +121,14 @@ def test_names_that_contain_a_listed_word_keep_the_article():
     assert main_text(f"<div><p>{text}</div><div class='post-comments'><article><p>{text * 9}</article></div><div class='site-footer'><p>{text}</div>") == text
 
 
+def test_headlines_and_short_paragraphs_beside_the_best_element_stay():
+    text = "A paragraph, long enough to count, with some commas, and more of them."
+    inner = f"<div class=entry><p>{text}</p><p>{text}</p></div>"
+    for entry in (inner, f"<div>{inner}</div>"):
+        page = f"<div id=post><h1>Title</h1>{entry}<p>Short end.</p><p><a href=/>Next page</a></p></div>"
+        assert main_text(page) == f"Title\n{text}\n{text}\nShort end."
+
+
 def test_label_model_separates_toxic_votes_from_noise():
     rng = np.random.default_rng(0)
     toxic = rng.random(4000) < 0.1
