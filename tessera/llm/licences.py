@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: What a text or sentence must mention to be looked at.
-TRIGGER = r"(?i)licen[cs]|copyright|all rights reserved|public domain|permission is hereby|redistribut|\bwarrant"
+#: What a text or sentence must mention to be looked at: each of SENTENCES needs one of these words, which no line break can split.
+TRIGGER = r"(?i)\bcc|commons|licen[cs]e|permission|copyright|[(]c[)]|redistribution|neither|provided|domain|reserved"
 
 _CREATIVE = ("by-nc-sa", "by-nc-nd", "by-nc", "by-nd", "by-sa", "by")
 _VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")

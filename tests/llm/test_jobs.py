@@ -137,6 +137,14 @@ def test_licence_rules_take_the_longest_sequence(spark):
     assert got == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: ["Apache-2.0", "all-rights-reserved"], 4: []}
 
 
+def test_every_known_licence_sentence_is_looked_at(spark):
+    rows = [(1, "Released under CC BY-SA 4.0."), (2, "Released under CC0."), (3, "Creative Commons Zero"),
+            (4, "Neither the name of the University nor the names of its contributors may be used to endorse or promote products."),
+            (5, "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is granted.")]
+    got = {r.doc_id: r.sentences for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ["cc-by-sa-4.0"], 2: ["cc0"], 3: ["cc0"], 4: ["bsd-names"], 5: ["isc-grant"]}
+
+
 def test_each_speaker_becomes_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 2, "bob", None), (1, None, None, "who"), (None, 0, "system", "x")]  # invented turns
     got = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy("speaker").collect()
