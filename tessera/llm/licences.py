@@ -1,7 +1,7 @@
 """Licences stated in texts, by known sentences and the order they stand in.
 
-Each sentence that speaks of rights is normalised and mapped to the
-identifier of a known licence sentence.  The identifiers of a text, in order,
+Each sentence that speaks of rights is normalised and searched for known
+licence sentences, which have identifiers.  The identifiers of a text, in order,
 are then matched against licence rules, the most specific first.
 """
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 #: What a text or sentence must mention to be looked at: each of SENTENCES needs one of these words, which no line break can split.
 TRIGGER = r"(?i)\bcc|commons|licen[cs]e|permission|copyright|[(]c[)]|redistribution|neither|provided|domain|reserved"
 
+#: Where sentences end: at .!? before a space, at a blank line (a comment's mark may stand in it) and before a list item.
+_ENDS = r"(?<=[.!?])\s+|\n[ \t\r]*(?:[#*;%>|!]+|//+|--+)?[ \t\r]*(?=\n)|\n(?=[ \t]*(?:[-\u2022]|[0-9]{1,2}[.)]|[(][0-9a-z][)])[ \t])"
+
 _CREATIVE = ("by-nc-sa", "by-nc-nd", "by-nc", "by-nd", "by-sa", "by")
 _VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 _GNU = r"(?:gnu )?(?:the )?(?:gnu )?"
@@ -76,11 +79,21 @@ def _rule_pattern(sequence: str) -> str:
 
 
 def licence_sentences(text: Column) -> Column:
-    """Identifiers of the known licence sentences of a text, in order; sentences end at .!? before a space, or at a line break."""
-    relevant = F.filter(F.split(text, r"\n+|(?<=[.!?])\s+"), lambda s: s.rlike(TRIGGER))
-    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[\s\"'*#/]+", " "))
-    known = lambda s: reduce(lambda rest, known: F.when(s.rlike(known[1]), F.lit(known[0])).otherwise(rest), reversed(SENTENCES), F.lit(None).cast("string"))
-    found = F.filter(F.transform(F.transform(relevant, plain), known), lambda i: i.isNotNull())
+    """Identifiers of the known licence sentences of a text, in order.
+
+    A sentence may run over several lines, also of a comment, and hold more
+    than one known sentence; a mere copyright counts if it holds no other.
+    """
+    relevant = F.filter(F.split(text, _ENDS), lambda s: s.rlike(TRIGGER))
+    plain = lambda s: F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), r"\n[ \t]*(?:[;%>|!]+|--+)", " "), r"[\s\"'*#/]+", " "))
+    # what is found gives way to a line with its identifier, which no later pattern reaches across
+    marked = lambda s: reduce(lambda rest, known: F.regexp_replace(rest, known[1], f"\n={known[0]}\n"), SENTENCES, s)
+
+    def known(s: Column) -> Column:
+        found = F.array_distinct(F.regexp_extract_all(s, F.lit(r"\n=([^\n]*)\n"), F.lit(1)))
+        return F.when(F.size(found) > 1, F.array_remove(found, "copyright")).otherwise(found)
+
+    found = F.flatten(F.transform(F.transform(F.transform(relevant, plain), marked), known))
     return F.coalesce(F.when(text.rlike(TRIGGER), found), F.array().cast("array<string>"))
 
 

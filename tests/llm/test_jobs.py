@@ -137,8 +137,30 @@ def test_licence_rules_take_the_longest_sequence(spark):
     assert got == {1: ["MIT"], 2: ["CC-BY-NC-4.0"], 3: ["Apache-2.0", "all-rights-reserved"], 4: []}
 
 
+BSD = """Copyright (c) 1990 The Regents. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer.
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software."""
+GPL = """This program is free software: you can redistribute it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+
+
+def test_licence_sentences_run_over_line_breaks(spark):
+    rows = [(1, BSD), (2, GPL), (3, "/*\n * " + BSD.replace("\n", "\n * ")), (4, "-- " + GPL.replace("\n", "\n-- ")), (5, "MIT License\nApache License 2.0")]
+    got = {r.doc_id: r.licences for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    bsd, gpl = ["all-rights-reserved", "BSD-3-Clause"], ["GPL-3.0-or-later"]
+    assert got == {1: bsd, 2: gpl, 3: bsd, 4: gpl, 5: ["MIT", "Apache-2.0"]}
+
+
 def test_every_known_licence_sentence_is_looked_at(spark):
-    rows = [(1, "Released under CC BY-SA 4.0."), (2, "Released under CC0."), (3, "Creative Commons Zero"),
+    rows = [(1, "Released under CC BY-SA 4.0."), (2, "Released under CC0."), (3, "Creative\nCommons Zero"),
             (4, "Neither the name of the University nor the names of its contributors may be used to endorse or promote products."),
             (5, "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is granted.")]
     got = {r.doc_id: r.sentences for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
