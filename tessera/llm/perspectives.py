@@ -22,7 +22,8 @@ def rotate_perspectives(turns: DataFrame, turns_each: int = 1_000) -> DataFrame:
     whether a model learns from it (the speaker's own turns), and
     `text` joins the pieces.  A dialogue is cut at every `turns_each` turn
     numbers into examples of its own, numbered by `part`, so that no row grows
-    without bound.
+    without bound.  Every part is shown to all speakers of the dialogue, and
+    later parts begin with the instructions that the dialogue begins with.
 
     Repeated rows count once; different rows with one turn number are ordered
     by speaker and text.  A turn without a speaker is a user's named unknown,
@@ -34,7 +35,14 @@ def rotate_perspectives(turns: DataFrame, turns_each: int = 1_000) -> DataFrame:
     gathered = (turns.groupBy("conv_id", part.alias("part"))
                 .agg(F.array_sort(F.collect_set(F.struct(F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), speaker.alias("role"), _plain(F.col("text")).alias("text")))).alias("turns")))
     speakers = F.array_except(F.array_distinct(F.col("turns.role")), F.array(*map(F.lit, (*INSTRUCTIONS, "unknown"))))
-    views = gathered.select("conv_id", "part", F.explode(speakers).alias("speaker"), "turns")
+    said = F.array_position(F.transform("turns", lambda t: t["role"].isin(*INSTRUCTIONS)), False)  # first turn that is no instruction
+    opening = F.when(said == 0, F.col("turns")).otherwise(F.slice("turns", F.lit(1), F.greatest(said - 1, F.lit(0)).cast("int")))
+    cut = (gathered.select("conv_id", "part", speakers.alias("speakers"), opening.alias("opening")).groupBy(F.col("conv_id").alias("whole"))
+           .agg(F.array_distinct(F.flatten(F.collect_set("speakers"))).alias("all_speakers"), F.min_by("opening", "part").alias("opening"), F.min("part").alias("first"), F.max("part").alias("last"))
+           .where("first < last"))
+    parts = gathered.join(cut, F.col("conv_id").eqNullSafe(F.col("whole")), "left")
+    views = parts.select("conv_id", "part", F.explode(F.coalesce("all_speakers", speakers)).alias("speaker"),
+                         F.when(F.col("part") > F.col("first"), F.concat("opening", "turns")).otherwise(F.col("turns")).alias("turns"))
 
     def rendered(t: Column) -> Column:
         head = (F.when(t["role"] == F.col("speaker"), F.lit("assistant")).when(t["role"].isin(*INSTRUCTIONS), t["role"])

@@ -173,3 +173,11 @@ def test_each_speaker_becomes_the_assistant_once(spark):
     assert [(r.conv_id, r.speaker, r.trained) for r in got] == [(1, "ann", [False, False, True, False]), (1, "bob", [False, False, False, True])]
     assert got[0].text == ("<|start|>user name=unknown\nwho<|end|>\n<|start|>system\nBe kind.<|end|>\n"
                            "<|start|>assistant\nHi <\\|end|><|end|>\n<|start|>user name=bob\n<|end|>\n")
+
+
+def test_parts_of_a_long_dialogue_know_all_speakers_and_the_opening(spark):
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Yes"), (1, 4, None, "who"), (2, 0, "eve", "Alone")]  # invented turns
+    got = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), turns_each=2).collect()
+    assert sorted((r.conv_id, r.part, r.speaker, len(r.pieces)) for r in got) == [
+        (1, 0, "ann", 2), (1, 0, "bob", 2), (1, 1, "ann", 2), (1, 1, "bob", 2), (1, 2, "ann", 2), (1, 2, "bob", 2), (2, 0, "eve", 1)]
+    assert all(r.pieces[0] == "<|start|>system\nBe kind.<|end|>\n" and not r.trained[0] for r in got if r.conv_id == 1)
