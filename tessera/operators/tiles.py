@@ -134,27 +134,29 @@ def _position_mvt_group(name: str, columns):
                 props[c] = None if pd.isna(v) else v
             feats.append((mvt.GEOM_POINT, mvt.point_geometry(px, py), props))
         return pd.DataFrame({"zoom": [z], "pos": [int(pdf["pos"].iat[0])], "x": [x], "y": [y],
-                             "tile": [mvt.encode_layer(name, feats)]})
+                             "tile": [mvt.encode_layer(name, feats)], "part": [int(pdf["part"].iat[0])]})
     return encode
 
 
-# Most positions one point tile may hold; a denser tile raises instead of being cut.
-MAX_POINTS_PER_TILE = 5_000_000
+POSITION_MVT_SCHEMA = StructType([*HEATMAP_MVT_SCHEMA, StructField("part", IntegerType())])
+
+# About the most positions of one vector tile; a denser tile is returned in several parts.
+POINTS_PER_PART = 100_000
 
 
 def position_mvt(levels: DataFrame, name: str, columns, spec: DatasetSpec,
-                 max_points: int = MAX_POINTS_PER_TILE) -> DataFrame:
+                 part_points: int = POINTS_PER_PART) -> DataFrame:
     """Point vector tiles of raw positions, one layer named after the dataset.
 
-    A point tile holds every position of the tile, so its size grows with
-    the tile's data: tiles are sized first (one small aggregation) and the
-    job raises if one holds more than `max_points`, rather than truncating.
+    A tile with more than `part_points` positions is dealt at random to parts
+    of about half as many, numbered by `part` from 0; each part is a vector
+    tile of its own, and together they hold every position once.
     """
     df = levels.select("zoom", "pos", "htime", "lat", "lon", *columns)
-    biggest = df.groupBy("zoom", "pos").count().agg(F.max("count")).first()[0]
-    if biggest is not None and biggest > max_points:
-        raise ValueError(f"a point tile holds {biggest} positions, above the limit of {max_points}; "
-                         "restrict the zoom or date range")
+    dense = df.groupBy("zoom", "pos").count().where(F.col("count") > part_points)
+    dense = dense.select("zoom", "pos", F.ceil(2 * F.col("count") / part_points).alias("parts"))
+    df = (df.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(dense), ["zoom", "pos"], "left")
+          .withColumn("part", F.coalesce(F.pmod(F.xxhash64("_row"), F.col("parts")), F.lit(0)).cast("int")).drop("_row", "parts"))
     df = df.withColumns({"x": F.pmod(F.col("pos"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("zoom"))).cast("int"),
                          "y": F.floor(F.col("pos") / F.call_function("shiftleft", F.lit(1).cast("long"), F.col("zoom"))).cast("int")})
-    return df.groupBy("zoom", "pos").applyInPandas(_position_mvt_group(name, list(columns)), HEATMAP_MVT_SCHEMA)
+    return df.groupBy("zoom", "pos", "part").applyInPandas(_position_mvt_group(name, list(columns)), POSITION_MVT_SCHEMA)

@@ -142,6 +142,18 @@ def test_point_tiles_hold_every_position(spark, small):
     assert features == dataset_levels(spark, small, AIS, [4]).count()
 
 
+def test_dense_point_tiles_come_in_parts(spark, small):
+    from tessera.operators.tiles import position_mvt
+    from tessera.plans.datasets import AIS, dataset_levels, dataset_spec
+
+    spec, levels = dataset_spec(spark, small, AIS), dataset_levels(spark, small, AIS, [0])
+    sizes = {}
+    for t in position_mvt(levels, AIS, spec.position_columns, spec, 200).collect():
+        (_, _, layer), = _decode_fields(bytes(t.tile))
+        sizes[t.pos, t.part] = sum(f == 2 for f, _, _ in _decode_fields(layer))
+    assert sum(sizes.values()) == levels.count() > 200 >= max(sizes.values())
+
+
 def test_tile_files_round_trip(spark, small):
     from tessera.plans.tiles import all_period_tiles, _write_manifest
     from tessera.session import work_path
