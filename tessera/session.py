@@ -73,3 +73,10 @@ def ship_package(spark: SparkSession) -> None:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df, name: str):
+    """`df` written once to a new shared folder and read from there, so that every later step sees the same rows in the same files."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
