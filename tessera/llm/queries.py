@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, licences, main_text, personal_data, perspectives, repeated_text, sentencepiece_bpe, similar_vectors, simhash, toxicity
+from tessera.llm import decontamination, licences, main_text, personal_data, perspectives, repeated_text, sentencepiece_bpe, sharding, similar_vectors, simhash, toxicity
 from tessera.session import ship_package
 
 TEXTS_PER_BATCH = 1_000
@@ -130,3 +130,11 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.9 or more."""
     prepare(spark)
     return similar_vectors.link_similar_vectors(table(spark, root, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document, with the sources mixed alike in eight shards of equal length."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = table(spark, root, "documents").select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.interleave_shards(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
