@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, licences, main_text, personal_data, perspectives, repeated_text, sentencepiece_bpe, sharding, similar_vectors, simhash, toxicity
+from tessera.llm import decontamination, licences, main_text, personal_data, perspectives, phrases, repeated_text, sentencepiece_bpe, sharding, similar_vectors, simhash, toxicity
 from tessera.session import ship_package
 
 TEXTS_PER_BATCH = 1_000
@@ -138,3 +138,9 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.interleave_shards(docs).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    prepare(spark)
+    return phrases.mine_phrases(table(spark, root, "documents"))
