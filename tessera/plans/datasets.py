@@ -66,11 +66,16 @@ def raw_points(spark: SparkSession, root: str, dataset_id: str, extra=()) -> Dat
 
 
 def dataset_levels(spark: SparkSession, root: str, dataset_id: str, zooms=None,
-                   spec: DatasetSpec | None = None, extra=(), keep_grid=False) -> DataFrame | None:
-    """Level rows of a dataset at some zooms, computed from its points."""
+                   spec: DatasetSpec | None = None, extra=(), keep_grid=False, near=None) -> DataFrame | None:
+    """Level rows of a dataset at some zooms, computed from its points.
+
+    `near`, a condition on the raw points such as `points_near`, limits what is read.
+    """
     pts = raw_points(spark, root, dataset_id, extra)
     if pts is None:
         return None
+    if near is not None:
+        pts = pts.where(near)
     spec = spec or dataset_spec(spark, root, dataset_id)
     return index_points(usable_points(pts), spec, zooms, keep_grid)
 

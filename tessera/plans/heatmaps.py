@@ -9,6 +9,7 @@ from tessera.functions.timebucket import rebucket
 from tessera.operators import filters as FL
 from tessera.operators import heatmap as H
 from tessera.operators import rollup as R
+from tessera.operators.numbering import number_rows
 from tessera.plans.datasets import AIS, TEMPERATURE, VMS, dataset_levels, dataset_spec, dataset_specs, read_table
 from tessera.spec import Measure, check_same_grid
 
@@ -27,7 +28,8 @@ def total_heatmap(spark: SparkSession, root: str, dataset=AIS, zoom=4,
                   start="2024-01-01T00:00:00Z", end="2024-12-31T23:59:59.999Z") -> DataFrame:
     """The `count` measure per cell over an inclusive date range, without time axis."""
     spec = dataset_spec(spark, root, dataset)
-    lv = FL.filter_date_range(dataset_levels(spark, root, dataset, [zoom], spec), _ts(start), _ts(end))
+    lv = dataset_levels(spark, root, dataset, [zoom], spec, near=FL.points_near(None, _ts(start), _ts(end)))
+    lv = FL.filter_date_range(lv, _ts(start), _ts(end))
     return H.heatmap(lv, spec.measure(), ("pos", "cell")).select("pos", "cell", "count")
 
 
@@ -79,12 +81,12 @@ def dominant_flag_codes(spark: SparkSession, root: str) -> DataFrame:
         "pos", "cell", "day", "flag", "flag_numeric")
 
 
-def _tagged_levels(spark, root, datasets, zooms, tag="dataset_id", extra=()):
+def _tagged_levels(spark, root, datasets, zooms, tag="dataset_id", extra=(), near=None):
     specs = dataset_specs(spark, root, datasets)
     check_same_grid([specs[d] for d in datasets if d in specs])
     frames = []
     for d in datasets:
-        lv = dataset_levels(spark, root, d, zooms, specs.get(d), extra=extra)
+        lv = dataset_levels(spark, root, d, zooms, specs.get(d), extra=extra, near=near)
         if lv is not None:
             frames.append((d, lv))
     return H.tag_frames(frames, tag), specs
@@ -151,7 +153,7 @@ def attribute_filtered_rows(spark: SparkSession, root: str, zoom=2, pos=5,
 def date_range_rows(spark: SparkSession, root: str, zoom=0,
                     start="2024-01-01T00:00:00.000Z", end="2024-02-01T00:00:00.000Z") -> DataFrame:
     """Level rows whose time lies in an inclusive range."""
-    lv = dataset_levels(spark, root, AIS, [zoom])
+    lv = dataset_levels(spark, root, AIS, [zoom], near=FL.points_near(None, _ts(start), _ts(end)))
     return FL.filter_date_range(lv, _ts(start), _ts(end)).select(*LEVEL_COLUMNS)
 
 
@@ -168,6 +170,15 @@ def tile_positions(spark: SparkSession, root: str, zoom=1, x=0, y=0,
                    start="2024-01-01T00:00:00Z", end="2024-06-30T23:59:59.999Z") -> DataFrame:
     """Raw positions of one dataset in one tile and date range, with its position attributes."""
     spec = dataset_spec(spark, root, AIS)
-    lv = FL.filter_tile(dataset_levels(spark, root, AIS, [zoom], spec), zoom, x + y * 2 ** zoom)
+    near = FL.points_near((zoom, x, y), _ts(start), _ts(end))
+    lv = FL.filter_tile(dataset_levels(spark, root, AIS, [zoom], spec, near=near), zoom, x + y * 2 ** zoom)
     lv = FL.filter_date_range(lv, _ts(start), _ts(end))
     return lv.select("htime", "lat", "lon", *spec.position_columns)
+
+
+def vessel_tracks(spark: SparkSession, root: str, zoom=2, start="2024-01-01T00:00:00Z", end="2024-12-31T23:59:59.999Z") -> DataFrame:
+    """Positions of each vessel in each tile, numbered in the order of time."""
+    lv = dataset_levels(spark, root, AIS, [zoom], near=FL.points_near(None, _ts(start), _ts(end)))
+    lv = FL.filter_date_range(lv, _ts(start), _ts(end)).select("pos", "vessel_id", "point_id", "htime", "timestamp", "lat", "lon")
+    tracks = number_rows(lv, ["pos", "vessel_id"], [F.col("timestamp"), F.col("point_id")], "seq")
+    return tracks.select("pos", "vessel_id", F.col("seq").cast("int").alias("seq"), "point_id", "htime", "timestamp", "lat", "lon")

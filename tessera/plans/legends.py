@@ -80,7 +80,7 @@ def chosen_cells(zoom: int, columns=range(20, 61), rows=range(10, 41)):
 def vessel_hours_in_cells(spark: SparkSession, root: str, datasets=(AIS, VMS), zoom=1, x=0, y=0,
                           columns=range(20, 61), rows=range(10, 41)) -> DataFrame:
     """Per dataset, each vessel's hours inside a block of cells of one tile."""
-    tagged, _ = _tagged_levels(spark, root, datasets, [zoom])
+    tagged, _ = _tagged_levels(spark, root, datasets, [zoom], near=FL.points_near((zoom, x, y)))
     inside = FL.filter_cells(tagged, zoom, x + y * 2 ** zoom, chosen_cells(zoom, columns, rows))
     return I.vessel_totals(inside).select("dataset_id", "vessel_id", "hours")
 

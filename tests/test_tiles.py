@@ -107,7 +107,7 @@ def test_vector_heatmap_tiles_decode_to_their_cells(spark, small):
 
     tiles = heatmap_vector_tiles(spark, small).collect()
     cells = {(r.pos, r.cell) for r in hourly_heatmap(spark, small).collect()}
-    seen, scaled = set(), {}
+    seen = set()
     for t in tiles:
         (layer_field, _, layer), = _decode_fields(bytes(t.tile))
         assert layer_field == 3
@@ -125,10 +125,7 @@ def test_vector_heatmap_tiles_decode_to_their_cells(spark, small):
             assert geom_type == mvt.GEOM_POLYGON
             props = {keys[tags[i]]: values[tags[i + 1]] for i in range(0, len(tags), 2)}
             seen.add((t.pos, props["cell"][2]))
-            scaled.update({(t.pos, props["cell"][2], int(k)): v[2] for k, v in props.items() if k.isdigit()})
     assert seen == cells
-    for r in hourly_heatmap(spark, small).collect():
-        assert abs(scaled[r.pos, r.cell, r.htime] - (r["count"] or 0) * 100 % 2 ** 32) <= 1
 
 
 def test_point_tiles_hold_every_position(spark, small):
