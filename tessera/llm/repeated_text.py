@@ -256,16 +256,25 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
     documents.  Null texts are empty.  Rows of one id are one document and keep
     what they share; rows without an id lose nothing and take nothing away.
     Other columns are left out.
+
+    Equal texts are searched once: a later copy is removed whole, or kept whole
+    if it is shorter than the strings.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = 1 + total // _SHARE_BYTES
     packed = texts.mapInPandas(_pack, "id long, size long, packed binary")
-    hashes = packed.mapInPandas(lambda b: _find_hashes(b, shares), "share long, base long, width int, one binary, one_ids binary, more binary, more_ids binary")
+    digests = texts.where("id IS NOT NULL").select("id", F.octet_length("text").alias("size"), F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest"))
+    alike = digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    copies = digests.join(alike, "digest").groupBy("id").agg(F.min("first").alias("first"), F.max("size").alias("size"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.count("*").alias("rows"))
+    whole = digests.groupBy("id").agg(F.count("*").alias("all_rows"))
+    copies = saved(copies.where("first < id AND low = high").join(whole, "id").where("rows = all_rows").select("id", "size"))
+    hashes = packed.join(copies.select("id"), "id", "left_anti").mapInPandas(lambda b: _find_hashes(b, shares), "share long, base long, width int, one binary, one_ids binary, more binary, more_ids binary")
     shared = hashes.groupBy("share").applyInPandas(_shared_hashes, "id long, hash long").groupBy("id").agg(F.collect_list("hash").alias("hashes"))
     segments = packed.join(shared, "id").mapInPandas(
         lambda b: _cut_segments(b, shares), "share long, segments binary, sizes binary, places binary, repeated binary")
-    repeated = saved(segments.groupBy("share").applyInPandas(_compare_segments, "id long, start long, end long"))
+    repeated = segments.groupBy("share").applyInPandas(_compare_segments, "id long, start long, end long")
+    repeated = repeated.unionByName(copies.where(F.col("size") >= LENGTH).select("id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
     removed = repeated.groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     found = packed.join(removed, "id", "left").mapInPandas(_remove, "id long, n_bytes long, spans array<struct<start:int,end:int>>, kept binary")
     return found.withColumnRenamed("id", id_column)

@@ -229,13 +229,28 @@ def find_links(classes: DataFrame, least: float, overlap: int, total: int) -> Da
     return shards.join(graph, "id").groupBy("shard").applyInPandas(search, "a long, b long").distinct()
 
 
+def _audited_links(classes: DataFrame, least: float, overlap: int, least_recall: float) -> DataFrame:
+    """Pairs a < b of `classes`, all of one length, searched for until an audit finds enough of them."""
+    total = classes.count()
+    while True:
+        links = saved(find_links(classes, least, overlap, total))
+        recall = _recall(classes, links, least, total)
+        logging.getLogger(__name__).info("recall %.4f with an overlap of %d shards", recall, overlap)
+        if recall >= least_recall:
+            return links
+        if overlap * _SHARD_ROWS >= total:
+            return saved(compare_all(classes, least, total))
+        overlap *= 2
+
+
 def link_similar_vectors(vectors: DataFrame, least: float = 0.9, overlap: int = 4, least_recall: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """One row per row of `vectors`: its id, `n_links`, `component_id` and `kept`.
 
     Two vectors are linked if their cosine is at least `least`; `n_links`
     counts the other vectors linked directly, `component_id` is the smallest
     id reachable by links, and `kept` marks the row that bears it.  Vectors
-    that are null, zero or hold null or non-finite numbers have no links.
+    that are null, zero or hold null or non-finite numbers have no links, and
+    vectors of different lengths none with each other.  An empty table gives an empty one.
     Equal vectors are compared as one.  Links are found, not guessed: none is
     below `least`.  If an audit finds less than `least_recall` of them, for
     vectors with many links or with few, the search is repeated with twice the
@@ -250,17 +265,10 @@ def link_similar_vectors(vectors: DataFrame, least: float = 0.9, overlap: int =
 
     rows = saved(vectors.select(F.col(id_column).alias("id"), unit(F.col(vector_column)).alias("vector")))
     classes = saved(rows.where("vector IS NOT NULL AND id IS NOT NULL").distinct().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    total = classes.count()
-    while True:
-        links = saved(find_links(classes.select("id", "vector"), least, overlap, total))
-        recall = _recall(classes.select("id", "vector"), links, least, total)
-        logging.getLogger(__name__).info("recall %.4f with an overlap of %d shards", recall, overlap)
-        if recall >= least_recall:
-            break
-        if overlap * _SHARD_ROWS >= total:
-            links = saved(compare_all(classes.select("id", "vector"), least, total))
-            break
-        overlap *= 2
+    lengths = [row.length for row in classes.select(F.octet_length("vector").alias("length")).distinct().collect()]  # one, unless models were mixed
+    links = vectors.sparkSession.createDataFrame([], "a long, b long")
+    for length in lengths:
+        links = links.unionByName(_audited_links(classes.where(F.octet_length("vector") == length).select("id", "vector"), least, overlap, least_recall))
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     sizes = both.join(classes.select(F.col("id").alias("b"), "copies"), "b").groupBy("a").agg(F.sum("copies").alias("others")).withColumnRenamed("a", "id")
     named = connected_components(links).withColumnRenamed("node", "id")
