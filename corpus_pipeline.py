@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, personal_data, sentencepiece_bpe, simhash, toxicity
+from tessera.llm.components import saved
 from tessera.llm.queries import piece_vocabulary, prepare, table, toxicity_model
 from tessera.session import work_path
 
@@ -24,10 +25,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """One document of each group of near copies: the one with the smallest id, or the first of those.
+
+    Documents are told apart by their rows, so of repeated rows one stays, and
+    an id or a missing id that stands for several texts costs none of them.
+    """
     prepare(spark)
-    groups = simhash.simhash_groups(docs, shingle=3, max_bits=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    row = max(docs.columns, key=len) + "_row"  # a name that no column has
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = simhash.simhash_groups(rows, shingle=3, max_bits=3, id_column=row).join(rows.select(row, "doc_id"), row)
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row))
+    return rows.join(first.select(row), row, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
