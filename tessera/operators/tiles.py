@@ -16,6 +16,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, St
 from tessera.functions import encoding as E
 from tessera.functions import mvt
 from tessera.operators.pyramid import tile_geometry
+from tessera.session import ship_package
 from tessera.spec import DatasetSpec
 
 
@@ -162,3 +163,21 @@ def position_mvt(levels: DataFrame, name: str, columns, spec: DatasetSpec,
     df = df.withColumns({"x": F.pmod(F.col("pos"), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("zoom"))).cast("int"),
                          "y": F.floor(F.col("pos") / F.call_function("shiftleft", F.lit(1).cast("long"), F.col("zoom"))).cast("int")})
     return df.groupBy("zoom", "pos", "part").applyInPandas(_position_mvt_group(name, list(columns)), POSITION_MVT_SCHEMA)
+
+
+def request_position_tiles(rows: DataFrame, part_points: int = POINTS_PER_PART) -> DataFrame:
+    """One point vector tile for each request in `rows` (request_id, name, zoom, pos, htime, lat, lon, vessel_id), its layer called `name`.
+
+    Requests with more than `part_points` positions get several tiles, numbered by `part`.
+    """
+    def encode(pdf: pd.DataFrame) -> pd.DataFrame:
+        tiles = _position_mvt_group(pdf["name"].iat[0], ["vessel_id"])(pdf)
+        return tiles.assign(request_id=pdf["request_id"].iat[0])[["request_id", "part", "tile"]]
+
+    ship_package(rows.sparkSession)
+    n = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("zoom"))
+    parts = rows.groupBy("request_id").agg(F.ceil(2 * F.count("*") / part_points).alias("parts"))
+    dealt = rows.join(parts, "request_id").withColumn("part", F.pmod(F.xxhash64("lat", "lon", "htime", F.monotonically_increasing_id()), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("part", F.when(F.col("parts") > 2, F.col("part")).otherwise(0))
+    dealt = dealt.withColumn("x", F.pmod(F.col("pos"), n).cast("int")).withColumn("y", F.floor(F.col("pos") / n).cast("int"))
+    return dealt.groupBy("request_id", "part").applyInPandas(encode, "request_id long, part int, tile binary")
