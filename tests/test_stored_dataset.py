@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators.numbering import number_rows, running_totals
 from tessera.plans.stored_dataset import DAILY, LEVELS, StoredDataset, tile_order_summary
 from tessera.session import work_path
+from tessera.sources.catalog import upsert_catalog
 from tessera.sources.history import ChangedMeanwhile, TableHistory
 from tessera.spec import DatasetSpec
 from tessera.streaming.ingest import file_stream
@@ -54,6 +55,8 @@ def test_stream_continues_a_batch_load(spark, dataset):
     assert dataset.compact() > 0 and dataset.compact() == 0
     assert contents(dataset) == contents(whole) and agree(dataset)
     assert dataset.extent() == whole.extent()
+    row = upsert_catalog(spark, f"{dataset.history.root}/catalog", dataset.catalog_row("points")).first()
+    assert row.dataset_id == "points" and (row.end_date - row.start_date) == dt.timedelta(hours=1299)
     assert sorted(map(repr, dataset.daily().collect())) == sorted(map(repr, whole.daily().collect()))
 
 
