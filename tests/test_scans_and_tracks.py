@@ -12,6 +12,8 @@ from tessera.operators.filters import points_near
 from tessera.operators.pyramid import zoom_pyramid
 from tessera.operators.tiles import heatmap_mvt
 from tessera.plans import heatmaps, legends, tiles
+from tessera.plans.datasets import AIS, dataset_levels
+from tessera.session import work_path
 from tessera.spec import DatasetSpec
 
 
@@ -63,3 +65,12 @@ def test_integer_tiles_decode_to_their_cells(spark, small):
     got = {(r.pos, r.cell, r.bucket): r.value for r in decode_int_array_tiles(encoded).collect()}
     want = {(r.pos, r.cell, r.first + k): v for r in tiles.daily_dense_series(spark, small, layers=(("fishing_ais_v3",),)).collect() for k, v in enumerate(r["values"]) if v}
     assert got == want
+
+
+def test_touched_tiles_are_renewed_in_both_formats(spark, small):
+    levels = dataset_levels(spark, small, AIS, [1])
+    out = work_path(spark, "test-touched")
+    touched = tiles.regenerate_touched_tiles(spark, small, levels, levels.where("pos = 1").limit(3), out)
+    assert [(r.zoom, r.pos) for r in touched.select("zoom", "pos").collect()] == [(1, 1)]
+    written = {r.path.rsplit("/", 1)[1] for r in spark.read.format("binaryFile").load(f"{out}/tiles/all").select("path").collect()}
+    assert written == {"intArray-1-1-0.pbf", "heatmap-1-1-0.pbf"}
