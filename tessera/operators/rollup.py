@@ -74,6 +74,34 @@ def buckets_overlapping(start, end, seconds: int):
     return list(range(int(first), int(last) + 1))
 
 
+def cover_range(first: int, last: int, lengths: list[int]) -> list[tuple[int, int, int]]:
+    """Buckets that make up the milliseconds from `first` to `last`, as (length, first bucket, last bucket).
+
+    Whole buckets of the first of `lengths` come first, those of the next fill
+    what is left on both sides, and so on; what no bucket fits has length 0 and
+    counts milliseconds.  Buckets truncate toward zero, so bucket 0 reaches
+    from one length before the epoch to one behind it.
+    """
+    if first > last:
+        return []
+    if not lengths:
+        return [(0, first, last)]
+    length, *shorter = lengths
+
+    def lowest(bucket: int) -> int:
+        return bucket * length if bucket > 0 else (bucket - 1) * length + 1
+
+    def highest(bucket: int) -> int:
+        return (bucket + 1) * length - 1 if bucket >= 0 else bucket * length
+
+    start, end = (t // length if t >= 0 else -(-t // length) for t in (first, last))
+    start += lowest(start) < first
+    end -= highest(end) > last
+    if start > end:
+        return cover_range(first, last, shorter)
+    return [*cover_range(first, lowest(start) - 1, shorter), (length, start, end), *cover_range(highest(end) + 1, last, shorter)]
+
+
 def heatmap_from_rollup(rollup: DataFrame, func: str, interval_seconds: int, from_seconds: int = DAY,
                         from_bucket: str = "day", keys=("pos", "cell"), column="hours", alias="count") -> DataFrame:
     """A measure per cell and interval bucket answered from stored partials.

@@ -96,7 +96,7 @@ def _heatmap_mvt_group(pdf: pd.DataFrame) -> pd.DataFrame:
         ne, se = mvt.pixel(lat1, lon1, z, x, y), mvt.pixel(lat0, lon1, z, x, y)
         props = {"cell": int(r.cell), "lat": float(lat0), "lon": float(lon0)}
         for b, v in zip(r.buckets, r.bucket_values):
-            props[str(int(b))] = int(v) if v.is_integer() else v
+            props[b] = int(v) if v.is_integer() else v
         feats.append((mvt.GEOM_POLYGON, mvt.polygon_geometry([sw, nw, ne, se]), props))
     return pd.DataFrame({"zoom": [z], "pos": [int(pdf["pos"].iat[0])], "x": [x], "y": [y],
                          "tile": [mvt.encode_layer("main", feats)]})
@@ -105,7 +105,8 @@ def _heatmap_mvt_group(pdf: pd.DataFrame) -> pd.DataFrame:
 def heatmap_mvt(values: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Vector heatmap tiles: one polygon per cell with cell, lat, lon and one property per bucket.
 
-    `values` has zoom, pos, cell, bucket and value.  Values are carried times
+    `values` has zoom, pos, cell, bucket and value; without a time axis the
+    bucket is null and the property is called `value`.  Values are carried times
     100, with their sign and decimals; null and NaN give 0.  Buckets are
     gathered per cell before tiles are grouped, and each tile is encoded by a
     small Python helper inside `applyInPandas`.
@@ -114,7 +115,7 @@ def heatmap_mvt(values: DataFrame, spec: DatasetSpec) -> DataFrame:
     values = values.withColumn("value", F.coalesce(hundredfold.cast("double"), F.lit(0.0)))
     per_cell = values.groupBy("zoom", "pos", "cell").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "value"))).alias("_bv"))
-    per_cell = per_cell.select("zoom", "pos", "cell", F.col("_bv.bucket").alias("buckets"),
+    per_cell = per_cell.select("zoom", "pos", "cell", F.transform("_bv", lambda b: F.coalesce(b["bucket"].cast("string"), F.lit("value"))).alias("buckets"),
                                F.col("_bv.value").alias("bucket_values"))
     geo = tile_geometry(per_cell, spec)
     from tessera.functions.grid import cell_origin

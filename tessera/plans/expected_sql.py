@@ -65,6 +65,18 @@ SELECT pos, cell, sum(hours) AS count FROM levels
 WHERE "timestamp" BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-12-31 23:59:59.999'
 GROUP BY pos, cell"""
 
+RANGE_TOTAL_SQL = f"""WITH {level_rows_cte('fishing_positions', AIS_WHERE, [4])}
+SELECT pos, cell, sum(hours) AS count FROM levels
+WHERE "timestamp" BETWEEN TIMESTAMP '2023-03-05 06:30:00' AND TIMESTAMP '2024-11-17 18:45:00'
+GROUP BY pos, cell"""
+
+PUBLISHED_LEGEND_SQL = f"""WITH {level_rows_cte('fishing_positions', AIS_WHERE)},
+cells AS (SELECT zoom, pos, cell, sum(hours) AS value FROM levels GROUP BY ALL),
+years AS (SELECT zoom, count(DISTINCT year("timestamp"))::INTEGER AS partitions FROM levels GROUP BY zoom)
+SELECT zoom::INTEGER AS zoom, count(DISTINCT pos) AS tiles, count(*) AS cells, max(value) AS max, min(value) AS min, avg(value) AS avg,
+       list_extract([{', '.join(map(repr, DEFAULT_CELL_AREAS))}], zoom + 1)::DOUBLE AS area, any_value(partitions) AS partitions
+FROM cells JOIN years USING (zoom) GROUP BY zoom"""
+
 VMS_MEASURES_SQL = f"""WITH {level_rows_cte('fishing_positions', VMS_WHERE, [3])}
 SELECT pos, cell, htime, sum(hours) AS count, count(vessel_id) AS positions FROM levels GROUP BY pos, cell, htime"""
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.operators.numbering import number_rows, running_totals
+from tessera.operators.rollup import cover_range
 from tessera.plans.stored_dataset import DAILY, LEVELS, StoredDataset, tile_order_summary
 from tessera.session import work_path
 from tessera.sources.catalog import upsert_catalog
@@ -60,6 +61,35 @@ def test_stream_continues_a_batch_load(spark, dataset):
     assert sorted(map(repr, dataset.daily().collect())) == sorted(map(repr, whole.daily().collect()))
 
 
+def test_ranges_are_covered_by_whole_buckets():
+    for first, last in ((-2500, 3777), (0, 999), (-999, 999), (-1999, -1000), (100, 100), (5, 2), (1000, 1999), (-7, 12345)):
+        times = range(first, last + 1)
+        got = []
+        for length, low, high in cover_range(first, last, [1000, 100]):
+            got += [t for t in range(-9999, 19999) if low <= (int(t / length) if length else t) <= high]
+        assert got == list(times)
+        assert sum(1 for length, low, high in cover_range(first, last, [1000, 100]) if not length) <= 2
+
+
+def test_totals_read_level_rows_only_at_the_ends(spark, dataset):
+    for first in (0, 1000):
+        dataset.append(points(spark, first, first + 1000))
+    start, end = dt.datetime(2024, 1, 3, 5, 30, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 9, 17, tzinfo=dt.timezone.utc)
+    for func, whole in (("sum", F.sum("hours")), ("avg", F.avg("hours")), ("max", F.max("hours")), ("count", F.count("hours"))):
+        got = dataset.total(2, start, end, func)
+        rows = dataset.levels().where((F.col("zoom") == 2) & F.col("timestamp").between(F.lit(start), F.lit(end)))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rows.groupBy("pos", "cell").agg(whole).collect())) != []
+    levels = [name for name in got.inputFiles() if "/levels/" in name]
+    assert levels and not any("period=2024-02-01" in name for name in levels)
+    days = dataset.total(2, start.replace(hour=0, minute=0), end.replace(hour=0) - dt.timedelta(milliseconds=1))
+    assert not any("/levels/" in name for name in days.inputFiles())
+
+
+def test_empty_dataset_has_tables(spark, dataset):
+    assert dataset.append(points(spark, 0, 0))["rows_loaded"] == 0
+    assert dataset.ten_daily().count() == dataset.total(0, FEBRUARY, FEBRUARY).count() == 0
+
+
 def test_removed_rows_leave_all_tables(spark, dataset):
     dataset.append(points(spark, 0, 900))
     dataset.append(points(spark, 900, 1500))
@@ -68,6 +98,7 @@ def test_removed_rows_leave_all_tables(spark, dataset):
     rest = StoredDataset(spark, work_path(spark, "test-rest"), SPEC)
     rest.append(points(spark, 0, 1500).where(~taken))
     assert contents(dataset) == contents(rest) and agree(dataset) and dataset.extent() == rest.extent()
+    assert sorted(map(repr, dataset.ten_daily().collect())) == sorted(map(repr, rest.ten_daily().collect()))
     assert dataset.remove(taken) == 0
     assert dataset.remove(F.lit(True)) > 0 and dataset.levels().count() == 0 and dataset.extent() is None
 
