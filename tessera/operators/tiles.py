@@ -96,10 +96,9 @@ def _heatmap_mvt_group(pdf: pd.DataFrame) -> pd.DataFrame:
         ne, se = mvt.pixel(lat1, lon1, z, x, y), mvt.pixel(lat0, lon1, z, x, y)
         props = {"cell": int(r.cell), "lat": float(lat0), "lon": float(lon0)}
         for b, v in zip(r.buckets, r.bucket_values):
-            props[b] = int(v) if v.is_integer() else v
+            props[b] = int(v) if isinstance(v, float) and v.is_integer() else v
         feats.append((mvt.GEOM_POLYGON, mvt.polygon_geometry([sw, nw, ne, se]), props))
-    return pd.DataFrame({"zoom": [z], "pos": [int(pdf["pos"].iat[0])], "x": [x], "y": [y],
-                         "tile": [mvt.encode_layer("main", feats)]})
+    return pdf.iloc[:1, : pdf.columns.get_loc("y") + 1].assign(tile=[mvt.encode_layer("main", feats)])
 
 
 def heatmap_mvt(values: DataFrame, spec: DatasetSpec) -> DataFrame:
@@ -117,13 +116,23 @@ def heatmap_mvt(values: DataFrame, spec: DatasetSpec) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("bucket", "value"))).alias("_bv"))
     per_cell = per_cell.select("zoom", "pos", "cell", F.transform("_bv", lambda b: F.coalesce(b["bucket"].cast("string"), F.lit("value"))).alias("buckets"),
                                F.col("_bv.value").alias("bucket_values"))
-    geo = tile_geometry(per_cell, spec)
+    return encode_cells(per_cell, spec)
+
+
+def encode_cells(per_cell: DataFrame, spec: DatasetSpec, keys=()) -> DataFrame:
+    """One vector tile for each zoom and pos, and each value of the further `keys`.
+
+    `per_cell` has one row per cell: the names of its `buckets` and their
+    `bucket_values`, numbers or text.
+    """
     from tessera.functions.grid import cell_origin
 
+    geo = tile_geometry(per_cell, spec)
     lat0, lon0 = cell_origin("cell", "cols", "south", "west", "d_lat", "d_lon")
-    geo = geo.select("zoom", "pos", "x", "y", "cell", "d_lat", "d_lon", lat0.alias("cell_lat"),
+    geo = geo.select(*keys, "zoom", "pos", "x", "y", "cell", "d_lat", "d_lon", lat0.alias("cell_lat"),
                      lon0.alias("cell_lon"), "buckets", "bucket_values")
-    return geo.groupBy("zoom", "pos").applyInPandas(_heatmap_mvt_group, HEATMAP_MVT_SCHEMA)
+    schema = StructType([*(geo.schema[k] for k in keys), *HEATMAP_MVT_SCHEMA])
+    return geo.groupBy(*keys, "zoom", "pos").applyInPandas(_heatmap_mvt_group, schema)
 
 
 def _position_mvt_group(name: str, columns):
