@@ -1,8 +1,8 @@
 """Personal data in texts: exact patterns, and a semi-Markov conditional random field that adds what they miss.
 
 The field scores whole candidate segments (how many digits, dots and spaces a
-segment has, how it starts and ends, whether it would cut a word) for each
-kind of data.  A dynamic program over entities of bounded length then picks
+segment has, how it starts and ends, whether it would cut a word, passes a
+card's checksum or holds a date) for each kind of data.  A dynamic program over entities of bounded length then picks
 the best set of segments, their borders and kinds together.  It is trained on
 stretches of the corpus itself whose segments the exact patterns label.
 """
@@ -94,7 +94,8 @@ def _worth(stretch: str) -> bool:
 #: Upper bounds of the count buckets of a segment, by what is counted.
 _BUCKETS = {"digits": (0, 3, 6, 8, 11, 12, 16, 19), "letters": (0, 2, 20), "at": (0, 1), "dots": (0, 1, 2, 3), "spaces": (0, 3), "other": (0, 1, 4), "groups": (0, 1, 3, 4, 5)}
 _ENDS = 5  # kinds of token: digits, letters, plus sign, space, other
-_WIDTH = sum(len(b) + 1 for b in _BUCKETS.values()) + 2 * _ENDS + 2 + 1
+_FORMS = sum(len(b) + 1 for b in _BUCKETS.values()) + 2 * _ENDS + 2 + 1  # first number of: no card's checksum, checksum of a card, no date inside, date inside
+_WIDTH, _COLUMNS = _FORMS + 4, len(_BUCKETS) + 6
 
 
 def segment_features(tokens: list[str]) -> np.ndarray:
@@ -119,9 +120,31 @@ def segment_features(tokens: list[str]) -> np.ndarray:
     base += 2 * _ENDS
     joined = np.r_[False, (digit | letter)[1:] & (digit | letter | is_(".") | is_("@"))[:-1], False]  # a border here cuts a word
     out += [np.where(joined[first], base, base + 2) + 0 * last, np.where(joined[last + 1], base + 1, base + 2)]
+    digits = np.r_[0, np.cumsum(counts["digits"])]
+    digits = digits[last + 1] - digits[first]
+    card = digit[first] & digit[last] & (digits >= 13) & (digits <= 19)
+    for start, length in zip(*np.nonzero(card)):
+        card[start, length] = passes_luhn("".join(t for t in tokens[start : start + length + 1] if t[0].isdecimal()))
+    dates = np.zeros(n, np.int64)  # of the forms 2024-01-31 and 31/01/2024, by their first token
+    if n > 4:
+        parts = [np.where(digit, size, 0)[k : n - 4 + k] for k in (0, 2, 4)]
+        apart = ~(digit | letter | space)
+        middle = apart[1 : n - 3] & apart[3 : n - 1] & (parts[1] == 2)
+        dates[: n - 4] = middle & ((parts[0] == 4) & (parts[2] == 2) | (parts[0] == 2) & (parts[2] == 4))
+    dates = np.r_[0, np.cumsum(dates)]
+    out += [_FORMS + card, _FORMS + 2 + (dates[np.maximum(last - 3, first)] > dates[first])]
     return np.stack(out, axis=-1)
 
 
+def _impossible(features: np.ndarray) -> np.ndarray:
+    """Kinds that a segment can't be: a card whose checksum fails, a card or phone number with a date inside."""
+    out = np.zeros((*features.shape[:-1], len(KINDS)), bool)
+    date = features[..., -1] == _FORMS + 3
+    out[..., KINDS.index("card")] = date | (features[..., -2] == _FORMS)
+    out[..., KINDS.index("phone")] = date
+    return out
+
+
 class SegmentField:
     """Weights per feature and kind; text outside entities scores zero."""
 
@@ -130,6 +153,7 @@ class SegmentField:
 
     def scores(self, features: np.ndarray) -> np.ndarray:
         out = self.weights[features].sum(axis=-2)
+        out[_impossible(features)] = -1e9
         n = len(features)
         out[np.arange(n)[:, None] + np.arange(_LONGEST) >= n] = -1e9  # would reach beyond the stretch
         return out
@@ -166,7 +190,7 @@ class SegmentField:
             return self
         width = max(len(tokens) for tokens, _ in examples)
         shape = (len(examples), width, _LONGEST)
-        features, allowed = np.zeros((*shape, len(_BUCKETS) + 4), np.int64), np.zeros(shape, bool)
+        features, allowed = np.zeros((*shape, _COLUMNS), np.int64), np.zeros(shape, bool)
         gold = np.zeros((*shape, len(KINDS)))
         for k, (tokens, segments) in enumerate(examples):
             n = len(tokens)
@@ -175,9 +199,11 @@ class SegmentField:
             for kind, start, end in segments:
                 gold[k, start, end - start - 1, kind] = 1
         features, gold = features[allowed], gold[allowed]
+        never = _impossible(features)
         moment, spread = np.zeros_like(self.weights), np.zeros_like(self.weights)
         for step in range(1, steps + 1):
             scores = self.weights[features].sum(axis=1)
+            scores[never] = -1e9
             slope = np.zeros_like(self.weights)
             left = (gold - self._expected(scores, allowed)) / len(examples)
             for column in features.T:

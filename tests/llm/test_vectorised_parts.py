@@ -89,6 +89,11 @@ def test_the_field_separates_a_phone_from_the_card_behind_it():
     a, b = phone(), card()
     exact, added = all_spans(f"so {a} {b} then", field)
     assert exact == [] and added == [(3, 3, 3 + len(a)), (2, 4 + len(a), 4 + len(a) + len(b))]
+    wrong = b[:-1] + str((int(b[-1]) + 1) % 10)
+    for text in (f"no {wrong} card", f"no {wrong}, {wrong} or {wrong}", "on 2024-01-15 12 people", "by 31/01/2024 1234567"):
+        exact, added = all_spans(text, field)
+        assert exact == [] and all(kind == 2 and passes_luhn("".join(c for c in text[a:b] if c.isdigit())) for kind, a, b in added if kind != 1)
+        assert not any("/" in text[a:b] or "-" in text[a:b] for _, a, b in added)
 
 
 def test_repeated_windows_equal_a_scan():
