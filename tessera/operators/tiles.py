@@ -101,22 +101,23 @@ def _heatmap_mvt_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.iloc[:1, : pdf.columns.get_loc("y") + 1].assign(tile=[mvt.encode_layer("main", feats)])
 
 
-def heatmap_mvt(values: DataFrame, spec: DatasetSpec) -> DataFrame:
+def heatmap_mvt(values: DataFrame, spec: DatasetSpec, keys=()) -> DataFrame:
     """Vector heatmap tiles: one polygon per cell with cell, lat, lon and one property per bucket.
 
     `values` has zoom, pos, cell, bucket and value; without a time axis the
     bucket is null and the property is called `value`.  Values are carried times
     100, with their sign and decimals; null and NaN give 0.  Buckets are
     gathered per cell before tiles are grouped, and each tile is encoded by a
-    small Python helper inside `applyInPandas`.
+    small Python helper inside `applyInPandas`.  Further `keys` tell tiles of
+    the same place apart.
     """
     hundredfold = F.col("value").try_cast("decimal(36,6)") * E.TILE_SCALE
     values = values.withColumn("value", F.coalesce(hundredfold.cast("double"), F.lit(0.0)))
-    per_cell = values.groupBy("zoom", "pos", "cell").agg(
+    per_cell = values.groupBy(*keys, "zoom", "pos", "cell").agg(
         F.array_sort(F.collect_list(F.struct("bucket", "value"))).alias("_bv"))
-    per_cell = per_cell.select("zoom", "pos", "cell", F.transform("_bv", lambda b: F.coalesce(b["bucket"].cast("string"), F.lit("value"))).alias("buckets"),
+    per_cell = per_cell.select(*keys, "zoom", "pos", "cell", F.transform("_bv", lambda b: F.coalesce(b["bucket"].cast("string"), F.lit("value"))).alias("buckets"),
                                F.col("_bv.value").alias("bucket_values"))
-    return encode_cells(per_cell, spec)
+    return encode_cells(per_cell, spec, keys)
 
 
 def encode_cells(per_cell: DataFrame, spec: DatasetSpec, keys=()) -> DataFrame:

@@ -186,3 +186,11 @@ SCALED_HOURLY_SQL = f"""WITH {level_rows_cte('fishing_positions', AIS_WHERE, [2]
 SELECT pos, cell, htime,
        coalesce(((trunc(sum(hours::DECIMAL(18, 6)) * 100))::BIGINT % 4294967296 + 4294967296) % 4294967296, 0) AS scaled
 FROM levels GROUP BY pos, cell, htime"""
+
+HOURS_CHANGE_SQL = f"""WITH {level_rows_cte('fishing_positions', AIS_WHERE)},
+r AS (SELECT zoom, pos, cell, CASE WHEN isnan(hours) THEN 0 ELSE coalesce(hours, 0) END::DECIMAL(18, 6) AS h,
+             "timestamp" BETWEEN TIMESTAMP '2023-03-05 06:30:00' AND TIMESTAMP '2023-09-17 17:59:59.999' AS earlier,
+             "timestamp" BETWEEN TIMESTAMP '2024-03-05 06:30:00' AND TIMESTAMP '2024-09-17 17:59:59.999' AS later FROM levels)
+SELECT zoom, pos, cell, coalesce(sum(h) FILTER (WHERE earlier), 0)::DOUBLE AS earlier_hours, coalesce(sum(h) FILTER (WHERE later), 0)::DOUBLE AS later_hours,
+       (coalesce(sum(h) FILTER (WHERE later), 0) - coalesce(sum(h) FILTER (WHERE earlier), 0))::DOUBLE AS change
+FROM r WHERE earlier OR later GROUP BY ALL"""

@@ -182,3 +182,19 @@ def vessel_tracks(spark: SparkSession, root: str, zoom=2, start="2024-01-01T00:0
     lv = FL.filter_date_range(lv, _ts(start), _ts(end)).select("pos", "vessel_id", "point_id", "htime", "timestamp", "lat", "lon")
     tracks = number_rows(lv, ["pos", "vessel_id"], [F.col("timestamp"), F.col("point_id")], "seq")
     return tracks.select("pos", "vessel_id", F.col("seq").cast("int").alias("seq"), "point_id", "htime", "timestamp", "lat", "lon")
+
+
+def hours_change(spark: SparkSession, root: str, earlier=("2023-03-05T06:30:00Z", "2023-09-17T17:59:59.999Z"),
+                 later=("2024-03-05T06:30:00Z", "2024-09-17T17:59:59.999Z")) -> DataFrame:
+    """Hours of each cell of every zoom in two time ranges, ends included, and the exact difference.
+
+    Cells without a row in either range are left out; missing hours count 0.
+    """
+    ranges = [(_ts(start), _ts(end)) for start, end in (earlier, later)]
+    near = FL.points_near(None, *ranges[0]) | FL.points_near(None, *ranges[1])
+    inside = [F.col("timestamp").between(F.lit(start), F.lit(end)) for start, end in ranges]
+    lv = dataset_levels(spark, root, AIS, near=near).where(inside[0] | inside[1])
+    hours = [F.coalesce(F.sum(F.when(rows, F.col("hours").try_cast("decimal(18,6)"))), F.lit(0)) for rows in inside]
+    sums = lv.groupBy("zoom", "pos", "cell").agg(hours[0].alias("earlier"), hours[1].alias("later"))
+    return sums.select("zoom", "pos", "cell", F.col("earlier").cast("double").alias("earlier_hours"), F.col("later").cast("double").alias("later_hours"),
+                       (F.col("later") - F.col("earlier")).cast("double").alias("change"))

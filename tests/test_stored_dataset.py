@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tessera.operators.numbering import number_rows, running_totals
 from tessera.operators.rollup import cover_range
+from tessera.plans.dated_import import import_period
 from tessera.plans.stored_dataset import DAILY, LEVELS, StoredDataset, tile_order_summary
 from tessera.session import work_path
 from tessera.sources.catalog import upsert_catalog
+from tessera.sources.dated_tables import DatedTables, period_of
 from tessera.sources.history import ChangedMeanwhile, TableHistory
 from tessera.spec import DatasetSpec
 from tessera.streaming.ingest import file_stream
@@ -103,6 +105,51 @@ def test_removed_rows_leave_all_tables(spark, dataset):
     assert dataset.remove(F.lit(True)) > 0 and dataset.levels().count() == 0 and dataset.extent() is None
 
 
+def test_replaced_period_holds_only_its_new_rows(spark, dataset):
+    for first in (0, 900):
+        dataset.append(points(spark, first, first + 900))
+    start, end = FEBRUARY - dt.timedelta(days=2), FEBRUARY + dt.timedelta(days=3)  # both ends lie inside loads
+    moved = points(spark, 600, 1000).where("point_id % 3 = 0").withColumn("hours", F.lit(9.0))
+    inside = (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end))
+    whole = StoredDataset(spark, work_path(spark, "test-whole"), SPEC)
+    whole.append(points(spark, 0, 1800).where(~inside).unionByName(moved.where(inside)))
+    for _ in range(2):  # a repeated run changes nothing
+        dataset.replace(moved, start, end)
+        assert contents(dataset) == contents(whole) and agree(dataset)
+    assert sorted(map(repr, dataset.ten_daily().collect())) == sorted(map(repr, whole.ten_daily().collect()))
+    empty = StoredDataset(spark, work_path(spark, "test-empty"), SPEC)
+    empty.replace(moved, start, end)
+    assert agree(empty) and empty.levels().count() == 3 * moved.where(inside & F.col("lat").isNotNull()).count()
+
+
+def test_corrected_column_reaches_levels_and_rollups(spark):
+    register = spark.createDataFrame([("v1", "v0"), ("v2", None), ("other", "v9")], "vessel_id string, new string")
+    wide = points(spark, 0, 800).withColumn("name", F.col("vessel_id"))
+    named = StoredDataset(spark, work_path(spark, "test-named"), DatasetSpec("named", max_zoom=1, search_columns=("name",)))
+    named.append(wide)
+    assert named.correct(register.withColumnRenamed("new", "name"), "vessel_id", "name") == 2 * named.levels(zoom=0).where("vessel_id != 'v0'").count()
+    right = StoredDataset(spark, work_path(spark, "test-right"), named.spec)
+    right.append(wide.withColumn("name", F.when(F.col("vessel_id") != "v2", "v0")))
+    assert sorted(map(repr, named.daily().collect())) == sorted(map(repr, right.daily().collect()))
+    assert named.correct(register.withColumnRenamed("new", "name"), "vessel_id", "name") == 0
+
+
+def test_import_reads_only_the_dated_tables_of_its_period(spark, dataset):
+    folder = work_path(spark, "test-warehouse")
+    for day in (30, 31, 32, 34):  # the table of 3 February is missing; hour 767 has no latitude
+        points(spark, 24 * (day - 1), 24 * day).write.parquet(folder + (dt.date(2024, 1, 1) + dt.timedelta(days=day - 1)).strftime("/log_%Y%m%d"))
+    dataset.append(points(spark, 720, 820))
+    tables = DatedTables(spark, f"{folder}/", "log_%Y%m%d")
+    for _ in range(2):
+        report = {r.day.day: tuple(r[1:]) for r in import_period(dataset, tables, dt.date(2024, 2, 20), "monthly", "points", f"{folder}-catalog").collect()}
+        assert len(report) == 29 and report[1] == ("log_20240201", True, 24, sum(h % 50 == 7 for h in range(744, 768)), 24 - sum(h % 50 == 7 for h in range(744, 768)))
+        assert report[2] == ("log_20240202", False, 0, 0, 0) and report[3][1] and agree(dataset)
+    assert dataset.levels(zoom=0).where(F.col("timestamp") < F.lit(FEBRUARY)).count() == 24  # of January, as loaded before
+    import_period(dataset, tables, dt.date(2024, 2, 10), "daily", "points", f"{folder}-catalog").collect()  # no table at all
+    assert period_of(dt.date(2023, 12, 31), "monthly") == (dt.date(2023, 12, 1), dt.date(2024, 1, 1))
+    assert period_of(dt.date(2024, 2, 29), "yearly") == (dt.date(2024, 1, 1), dt.date(2025, 1, 1))
+
+
 def test_one_tile_and_month_is_read_from_its_own_files(spark, dataset):
     for first in range(0, 1600, 400):
         dataset.append(points(spark, first, first + 400))
