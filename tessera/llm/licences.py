@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What a text or sentence must mention to be looked at: each of SENTENCES needs one of these words, which no line break can split.
-TRIGGER = r"(?i)\bcc|commons|licen[cs]e|permission|copyright|[(]c[)]|redistribution|neither|provided|domain|reserved"
+TRIGGER = r"(?i)\bcc|commons|licen[cs]e|permission|copyright|[(]c[)]|redistribution|neither|provided|domain|reserved|gpl"
 
 #: Where sentences end: at .!? before a space, at a blank line (a comment's mark may stand in it) and before a list item.
 _ENDS = r"(?<=[.!?])\s+|\n[ \t\r]*(?:[#*;%>|!]+|//+|--+)?[ \t\r]*(?=\n)|\n(?=[ \t]*(?:[-\u2022]|[0-9]{1,2}[.)]|[(][0-9a-z][)])[ \t])"
@@ -21,20 +21,36 @@ _ENDS = r"(?<=[.!?])\s+|\n[ \t\r]*(?:[#*;%>|!]+|//+|--+)?[ \t\r]*(?=\n)|\n(?=[ \
 _CREATIVE = ("by-nc-sa", "by-nc-nd", "by-nc", "by-nd", "by-sa", "by")
 _VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 _GNU = r"(?:gnu )?(?:the )?(?:gnu )?"
+_CREATIVE_WORDS = {"by": "attribution", "nc": "non-?commercial", "sa": "share[ -]?alike", "nd": "no[ -]?deriv(?:ative)?s"}
+
+
+def _creative(kind: str, version: str) -> str:
+    """Pattern of a Creative Commons licence by its short name, its link or its long name."""
+    parts = kind.split("-")
+    short, long = "[ -]".join(parts), "[ -]+".join(_CREATIVE_WORDS[part] for part in parts)
+    return rf"(?:(?:\bcc|licenses)[ -]{short}|{long})[ -]{version.replace('.', '[.]')}"
+
 
 #: Known sentences: identifier and pattern of the normalised sentence (lower case, single spaces), tried in order.
 SENTENCES: tuple[tuple[str, str], ...] = (
-    *((f"cc-{kind}-{version}", rf"\bcc[ -]{kind.replace('-', '[ -]')}[ -]{version.replace('.', '[.]')}") for kind in _CREATIVE for version in _VERSIONS),
-    ("cc0", r"\bcc0\b|creative commons zero"),
-    ("agpl-3", r"affero general public licen[cs]e,? (?:as published .*)?(?:version |v)3"),
-    ("lgpl-3", rf"{_GNU}lesser general public licen[cs]e,? (?:as published .*)?(?:version |v)3"),
-    ("lgpl-2.1", rf"{_GNU}lesser general public licen[cs]e,? (?:as published .*)?(?:version |v)2[.]1"),
-    ("gpl-3-later", r"general public licen[cs]e.*(?:version |v)3.*any later version"),
-    ("gpl-2-later", r"general public licen[cs]e.*(?:version |v)2.*any later version"),
-    ("gpl-3", r"general public licen[cs]e,? .*(?:version |v)3"),
-    ("gpl-2", r"general public licen[cs]e,? .*(?:version |v)2"),
+    *((f"cc-{kind}-{version}", _creative(kind, version)) for kind in _CREATIVE for version in _VERSIONS),
+    ("cc0", r"\bcc0\b|creative commons zero|publicdomain zero 1"),
+    ("agpl-3", r"affero general public licen[cs]e,? (?:as published .*)?(?:version |v)3|\bagpl ?v3"),
+    ("lgpl-3-later", r"lesser general public licen[cs]e.*(?:version |v)3.*any later version"),
+    ("lgpl-2.1-later", r"lesser general public licen[cs]e.*(?:version |v)2[.]1.*any later version"),
+    ("lgpl-2-later", r"library general public licen[cs]e.*(?:version |v)2.*any later version"),
+    ("lgpl-3", rf"{_GNU}lesser general public licen[cs]e,? (?:as published .*)?(?:version |v)3|\blgpl ?v3"),
+    ("lgpl-2.1", rf"{_GNU}lesser general public licen[cs]e,? (?:as published .*)?(?:version |v)2[.]1|\blgpl ?v2[.]1"),
+    ("lgpl-2", r"library general public licen[cs]e,? .*(?:version |v)2"),
+    ("gpl-3-later", r"general public licen[cs]e.*(?:version |v)3.*any later version|\bgpl ?v3(?:[+]| or later)"),
+    ("gpl-2-later", r"general public licen[cs]e.*(?:version |v)2.*any later version|\bgpl ?v2(?:[+]| or later)"),
+    ("gpl-3", r"general public licen[cs]e,? .*(?:version |v)3|\bgpl ?v3"),
+    ("gpl-2", r"general public licen[cs]e,? .*(?:version |v)2|\bgpl ?v2"),
     ("apache-2", r"apache licen[cs]e,? (?:version |v)?2(?:[.]0)?\b"),
     ("mozilla-2", r"mozilla public licen[cs]e,? (?:version |v)?2"),
+    ("eclipse-2", r"eclipse public licen[cs]e,?(?: -)? (?:version |v[.]? ?)?2"),
+    ("eclipse-1", r"eclipse public licen[cs]e,?(?: -)? (?:version |v[.]? ?)?1"),
+    ("boost", r"boost software licen[cs]e"),
     ("mit-name", r"\bmit licen[cs]e"),
     ("mit-grant", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("mit-notice", r"the above copyright notice and this permission notice shall be included"),
@@ -45,6 +61,7 @@ SENTENCES: tuple[tuple[str, str], ...] = (
     ("bsd-names", r"neither the names? of .* may be used to endorse or promote products"),
     ("as-is", r"provided .{0,40}as is"),
     ("public-domain", r"(?:released|dedicated|placed|is) .*public domain"),
+    ("spdx:$1", r"spdx-license-identifier: ?([a-z0-9.+-]+)"),  # names the licence itself
     ("reserved", r"all rights reserved"),
     ("copyright", r"copyright|[(]c[)]"),
 )
@@ -59,12 +76,19 @@ RULES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", "apache-2"),
     ("MPL-2.0", "mozilla-2"),
     ("AGPL-3.0", "agpl-3"),
+    ("LGPL-3.0-or-later", "lgpl-3-later"),
+    ("LGPL-2.1-or-later", "lgpl-2.1-later"),
+    ("LGPL-2.0-or-later", "lgpl-2-later"),
     ("LGPL-3.0", "lgpl-3"),
     ("LGPL-2.1", "lgpl-2.1"),
+    ("LGPL-2.0", "lgpl-2"),
     ("GPL-3.0-or-later", "gpl-3-later"),
     ("GPL-2.0-or-later", "gpl-2-later"),
     ("GPL-3.0", "gpl-3"),
     ("GPL-2.0", "gpl-2"),
+    ("EPL-2.0", "eclipse-2"),
+    ("EPL-1.0", "eclipse-1"),
+    ("BSL-1.0", "boost"),
     ("CC0-1.0", "cc0"),
     *((f"CC-{kind.upper()}-{version}", f"cc-{kind}-{version}") for kind in _CREATIVE for version in _VERSIONS),
     ("public-domain", "public-domain"),
@@ -102,8 +126,14 @@ def licences_of(sentences: Column) -> Column:
     line = F.concat(F.lit(" "), F.array_join(sentences, "  "), F.lit(" "))
     for licence, sequence in RULES:
         line = F.regexp_replace(line, _rule_pattern(sequence), f" ={licence} ")
-    found = F.array_distinct(F.filter(F.split(line, " +"), lambda w: w.startswith("=")))
-    return F.coalesce(F.when(F.size(sentences) > 0, F.transform(found, lambda w: F.substring(w, 2, 100))), F.array().cast("array<string>"))
+    found = F.filter(F.split(line, " +"), lambda w: w.startswith("=") | w.startswith("spdx:"))
+    spelled = F.create_map(*(F.lit(text) for licence in dict(RULES) for text in (licence.lower(), licence)))
+
+    def name(w: Column) -> Column:
+        tag = F.regexp_replace(F.regexp_replace(F.substring(w, 6, 100), "-only$", ""), "[+]$", "-or-later")
+        return F.when(w.startswith("="), F.substring(w, 2, 100)).otherwise(F.coalesce(F.try_element_at(spelled, tag), F.upper(tag)))
+
+    return F.coalesce(F.when(F.size(sentences) > 0, F.array_distinct(F.transform(found, name))), F.array().cast("array<string>"))
 
 
 def find_licences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
