@@ -236,3 +236,27 @@ def test_pre_epoch_rows_stay_in_their_rollup_buckets(spark):
         assert got == [(0, 3.0, 2), (19723, 4.0, 1)], how
         ten = spark.read.parquet(store.ten_days("t")).where("zoom = 0")
         assert sorted((int(r.bucket), r.hours_sum) for r in ten.collect()) == [(0, 3.0), (1972, 4.0)], how
+
+
+def _exchanges(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Generate")
+    return above.count("Exchange"), below.count("Exchange")
+
+
+def test_points_move_once_for_all_zooms(spark):
+    from tessera.operators.pyramid import index_points, spread_by_place, usable_points
+    from tessera.operators.rollup import DAY
+
+    nameless = (10.0, 20.0, dt.datetime(2024, 1, 5, 13, tzinfo=UTC), None, None, None, None, None)
+    points = usable_points(_points(spark, [_row(i % 4, 1 + i % 9, month=1 + i % 2) for i in range(60)] + [nameless] * 2))
+    rollup = IM.spread_rollup(points, SPEC, "hours", DAY, "day", points=True)
+    levels = index_points(spread_by_place(points, LV.period_column("monthly")), SPEC)
+    assert _exchanges(rollup) == _exchanges(levels) == (0, 1)
+
+    def rows(df):
+        return sorted(map(str, df.select(*IM.rollup_keys(SPEC), "day", "timestamp", "first_timestamp", "hours_sum", "hours_count", "hours_min", "row_count").collect()))
+
+    direct = index_points(points, SPEC)
+    assert rows(rollup) == rows(IM.daily_rollup(direct, SPEC, "hours")) == rows(IM.spread_rollup(direct, SPEC, "hours", DAY, "day"))
+    assert sorted(map(str, levels.collect())) == sorted(map(str, direct.collect()))
