@@ -260,3 +260,11 @@ def test_points_move_once_for_all_zooms(spark):
     direct = index_points(points, SPEC)
     assert rows(rollup) == rows(IM.daily_rollup(direct, SPEC, "hours")) == rows(IM.spread_rollup(direct, SPEC, "hours", DAY, "day"))
     assert sorted(map(str, levels.collect())) == sorted(map(str, direct.collect()))
+
+
+def test_exported_lines_are_stored_compressed(spark):
+    path = work_path(spark, "test-lines")
+    lines = spark.createDataFrame([(0, "1,a"), (1, "2,b")], "zoom int, line string")
+    LV.write_csv_lines(lines, path)
+    assert all(name.endswith(".txt.gz") for name in (r[0] for r in spark.read.text(path).select("_metadata.file_name").collect()))
+    assert sorted(map(tuple, spark.read.text(path).select("zoom", "value").collect())) == [(0, "1,a"), (1, "2,b")]
