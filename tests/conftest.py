@@ -30,6 +30,15 @@ def spark():
     yield s
 
 
+@pytest.fixture
+def moved(spark, monkeypatch):
+    """Columns of every frame that is dealt to tasks in ranges during a test."""
+    frames, kind = [], type(spark.range(1))
+    deal = kind.repartitionByRange
+    monkeypatch.setattr(kind, "repartitionByRange", lambda df, *how: frames.append(df.columns) or deal(df, *how))
+    return frames
+
+
 def data_dir(name: str) -> str:
     return os.path.join(DATA, name)
 

@@ -262,6 +262,21 @@ def test_points_move_once_for_all_zooms(spark):
     assert sorted(map(str, levels.collect())) == sorted(map(str, direct.collect()))
 
 
+def test_reloads_move_points_and_not_their_level_rows(spark, moved):
+    from tessera.operators.pyramid import index_points, usable_points
+
+    store, january, march = IM.Store(work_path(spark, "test-moved")), dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    old = [_row(i, 1 + i, month=1 + i % 3) for i in range(12)]
+    IM.import_points(spark, _points(spark, old), SPEC, store, "t", *LV.period_bounds(january, "yearly"))
+    new = old + [_row(20 + i, 5, month=1 + i) for i in range(3)]
+    IM.reload_months(spark, _points(spark, new), SPEC, store, "t", [january, march])
+    assert moved and not any("cell" in columns for columns in moved)
+    direct = index_points(usable_points(_points(spark, [r for r in new if r[-1] != 21])), SPEC)  # February isn't loaded again
+    assert _multiset(_stored(spark, store).select(*direct.columns)) == _multiset(direct)
+    columns = [*IM.rollup_keys(SPEC), "day", "hours_sum", "row_count"]
+    assert sorted(map(str, spark.read.parquet(store.daily("t")).select(*columns).collect())) == sorted(map(str, IM.daily_rollup(direct, SPEC, "hours").select(*columns).collect()))
+
+
 def test_exported_lines_are_stored_compressed(spark):
     path = work_path(spark, "test-lines")
     lines = spark.createDataFrame([(0, "1,a"), (1, "2,b")], "zoom int, line string")
