@@ -105,6 +105,17 @@ def test_removed_rows_leave_all_tables(spark, dataset):
     assert dataset.remove(F.lit(True)) > 0 and dataset.levels().count() == 0 and dataset.extent() is None
 
 
+def test_changes_leave_level_rows_in_their_tasks(spark, dataset, moved):
+    dataset.append(points(spark, 0, 1000))
+    dataset.remove("vessel_id = 'v1'")
+    dataset.replace(points(spark, 700, 900), FEBRUARY, FEBRUARY + dt.timedelta(days=29))
+    assert moved and not any("cell" in columns for columns in moved)
+    assert agree(dataset)
+    dataset.remove("zoom = 2 AND vessel_id = 'v0'")  # from here on, zooms hold different points
+    dataset.remove("vessel_id = 'v2' AND hours > 2")
+    assert agree(dataset)
+
+
 def test_replaced_period_holds_only_its_new_rows(spark, dataset):
     for first in (0, 900):
         dataset.append(points(spark, first, first + 900))
