@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tessera.functions.timebucket import rebucket
 from tessera.operators import filters as FL
 from tessera.operators import heatmap as H
+from tessera.operators import legend as L
 from tessera.operators import rollup as R
 from tessera.operators.numbering import number_rows
+from tessera.operators.pyramid import spread_by_time
 from tessera.plans.datasets import AIS, TEMPERATURE, VMS, dataset_levels, dataset_spec, dataset_specs, read_table
 from tessera.spec import Measure, check_same_grid
 
@@ -92,11 +94,25 @@ def _tagged_levels(spark, root, datasets, zooms, tag="dataset_id", extra=(), nea
     return H.tag_frames(frames, tag), specs
 
 
+def dataset_cell_values(spark: SparkSession, root: str, datasets, zooms, alias="value") -> tuple[DataFrame, dict]:
+    """Sum of hours of each dataset's cell groups (dataset_id, zoom, pos, cell, htime), and the datasets' configurations.
+
+    Points move once, before they are indexed; level rows are added up where they are made.
+    """
+    specs = dataset_specs(spark, root, datasets)
+    check_same_grid([specs[d] for d in datasets if d in specs])
+    frames = []
+    for d in datasets:
+        lv = dataset_levels(spark, root, d, zooms, specs.get(d), spread=lambda points: spread_by_time(points, specs[d].step_seconds))
+        if lv is not None:
+            frames.append((d, L.cell_groups(lv, ("zoom",), "sum", "hours", alias=alias)))
+    return H.tag_frames(frames, "dataset_id"), specs
+
+
 def layer_cell_values(spark: SparkSession, root: str, datasets=(AIS, VMS), zooms=range(0, 13)) -> DataFrame:
     """Every cell group's value at every zoom, per dataset, side by side (all groups, unsampled)."""
-    tagged, _ = _tagged_levels(spark, root, datasets, list(zooms))
-    return (tagged.groupBy("dataset_id", "zoom", "pos", "cell", "htime").agg(F.sum("hours").alias("value"))
-            .select("dataset_id", "zoom", "pos", "cell", "htime", "value"))
+    values, _ = dataset_cell_values(spark, root, datasets, list(zooms))
+    return values.select("dataset_id", "zoom", "pos", "cell", "htime", "value")
 
 
 def stacked_layer_rows(spark: SparkSession, root: str, datasets=(AIS, VMS), zoom=2) -> DataFrame:
