@@ -12,7 +12,7 @@ from tessera.operators import legend as L
 from tessera.operators import totals as T
 from tessera.operators.pyramid import cell_area
 from tessera.plans.datasets import AIS, VMS, catalog, dataset_levels, dataset_spec, read_table
-from tessera.plans.heatmaps import _tagged_levels
+from tessera.plans.heatmaps import _tagged_levels, dataset_cell_values
 from tessera.spec import DatasetSpec
 
 
@@ -39,8 +39,7 @@ DEFAULT_LAYERS = ((AIS, VMS), (VMS,))
 def layer_legends(spark: SparkSession, root: str, layers=DEFAULT_LAYERS, zooms=(4,)) -> DataFrame:
     """Per layer and zoom, the sum of its datasets' max, min and mean cell values."""
     datasets = sorted({d for layer in layers for d in layer})
-    tagged, specs = _tagged_levels(spark, root, datasets, list(zooms))
-    groups = L.cell_groups(tagged, ("dataset_id", "zoom"), "sum", "hours")
+    groups, specs = dataset_cell_values(spark, root, datasets, list(zooms), "count")
     stats = L.legend_stats(groups, ("dataset_id", "zoom"))
     out = L.layer_legend(stats, _membership(spark, layers), ("zoom",))
     spec = specs[datasets[0]]

@@ -1,6 +1,6 @@
 """Values of cell groups at many zooms, which move the points and never their level rows."""
 
-from tessera.plans import heatmaps
+from tessera.plans import heatmaps, legends
 from tessera.plans.datasets import AIS, VMS
 
 
@@ -18,3 +18,8 @@ def test_level_rows_are_added_up_where_they_are_made(spark, small):
 def test_cell_values_keep_all_rows_of_a_group_together(spark, small):
     values = heatmaps.layer_cell_values(spark, small, (AIS, VMS), (0, 5))
     assert values.count() == values.select("dataset_id", "zoom", "pos", "cell", "htime").distinct().count() > 0
+
+
+def test_layer_legends_move_points_only(spark, small):
+    exchanges = moves(legends.layer_legend_all_zooms(spark, small))
+    assert not any("cell" in line for line in exchanges)
