@@ -56,8 +56,7 @@ def layer_legend_all_zooms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _zoom_groups(spark, root, dataset=AIS, zooms=range(0, 13)):
-    lv = dataset_levels(spark, root, dataset, list(zooms))
-    return L.cell_groups(lv, ("zoom",), "sum", "hours")
+    return dataset_cell_values(spark, root, [dataset], list(zooms), "count")[0]
 
 
 def median_cell_values(spark: SparkSession, root: str) -> DataFrame:

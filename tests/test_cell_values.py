@@ -23,3 +23,8 @@ def test_cell_values_keep_all_rows_of_a_group_together(spark, small):
 def test_layer_legends_move_points_only(spark, small):
     exchanges = moves(legends.layer_legend_all_zooms(spark, small))
     assert not any("cell" in line for line in exchanges)
+
+
+def test_medians_move_points_only(spark, small):
+    exchanges = moves(legends._zoom_groups(spark, small))
+    assert len(exchanges) == 1 and "unix_millis(timestamp" in exchanges[0]
