@@ -28,3 +28,8 @@ def test_layer_legends_move_points_only(spark, small):
 def test_medians_move_points_only(spark, small):
     exchanges = moves(legends._zoom_groups(spark, small))
     assert len(exchanges) == 1 and "unix_millis(timestamp" in exchanges[0]
+
+
+def test_approximate_quantiles_move_points_only(spark, small):
+    exchanges = moves(legends.approx_cell_quantiles(spark, small))
+    assert not any("cell" in line for line in exchanges)
