@@ -28,6 +28,7 @@ from tessera.llm.components import saved
 LONGEST = 5
 _SLOT_BITS = 29
 _CHUNK_BYTES = 8_000_000
+_FETCHES = 4
 _STEP = 0x9E3779B97F4A7C15
 _SPREAD = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
@@ -178,13 +179,13 @@ def _count_chosen(batches: Iterator[pa.RecordBatch], common: BitSet, grown: BitS
 
 
 def _bit_set(phrases: DataFrame) -> BitSet:
-    """Slots of `phrases` (size, slot) as a bit set of at most 64 MB, built on the executors in pieces of 4 kB."""
+    """Slots of `phrases` (size, slot) as a bit set of at most 64 MB, built on the executors in pieces of 4 kB and fetched in a few jobs."""
     sizes = phrases.groupBy("size").count().collect()  # five rows at most
     used = min(_SLOT_BITS, max(20, 6 + sum(row["count"] for row in sizes).bit_length()))
     slot = F.shiftright("slot", _SLOT_BITS - used)
     pieces = phrases.groupBy(F.shiftright(slot, 15).alias("piece")).agg(F.bitmap_construct_agg(slot.bitwiseAND((1 << 15) - 1).cast("long")).alias("bits"))
     found = np.zeros((1 << used - 15, 4096), np.uint8)
-    for row in pieces.toLocalIterator():
+    for row in pieces.coalesce(_FETCHES).toLocalIterator():  # one job for each partition
         found[row.piece] = np.frombuffer(row.bits, np.uint8)
     return BitSet(found.reshape(-1), _SLOT_BITS - used, {row["size"] for row in sizes})
 
