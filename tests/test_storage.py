@@ -283,3 +283,11 @@ def test_exported_lines_are_stored_compressed(spark):
     LV.write_csv_lines(lines, path)
     assert all(name.endswith(".txt.gz") for name in (r[0] for r in spark.read.text(path).select("_metadata.file_name").collect()))
     assert sorted(map(tuple, spark.read.text(path).select("zoom", "value").collect())) == [(0, "1,a"), (1, "2,b")]
+
+
+def test_level_and_rollup_tables_are_stored_compactly(spark):
+    store = IM.Store(work_path(spark, "test-codec"))
+    IM.import_points(spark, _points(spark, [_row(i, 1 + i) for i in range(5)]), SPEC, store, "t", *LV.period_bounds(dt.date(2024, 1, 1), "monthly"))
+    for table in (store.levels("t"), store.daily("t"), store.ten_days("t")):
+        names = [r[0] for r in spark.read.parquet(table).select("_metadata.file_name").distinct().collect()]
+        assert names and all(name.endswith(".zstd.parquet") for name in names)
