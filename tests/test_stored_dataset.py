@@ -190,6 +190,15 @@ def test_compaction_keeps_what_arrives_meanwhile_and_refuses_what_is_gone(spark,
     assert {p["table"] for p in TableHistory(spark, dataset.history.root).current()["pieces"]} >= {LEVELS, DAILY}
 
 
+def test_compaction_rebuilds_partials_from_points(spark, dataset, moved):
+    for first in (0, 700):
+        dataset.append(points(spark, first, first + 800))  # a hundred points come twice
+    before = sorted(map(tuple, dataset.daily().select("zoom", "pos", "cell", "vessel_id", "day", "hours_sum", "row_count").collect()))
+    assert dataset.compact() > 0 and dataset.compact() == 0
+    assert sorted(map(tuple, dataset.daily().select("zoom", "pos", "cell", "vessel_id", "day", "hours_sum", "row_count").collect())) == before
+    assert agree(dataset) and not any("hours_sum" in columns for columns in moved)
+
+
 def test_rows_are_numbered_across_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
