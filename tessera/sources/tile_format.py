@@ -69,6 +69,8 @@ class TileWriter(DataSourceArrowWriter):
 
     def __init__(self, root: str):
         self.root, self.staging = root, f".writing-{uuid.uuid4().hex}"
+        files, base = pafs.FileSystem.from_uri(root)
+        files.create_dir(f"{base}/{self.staging}")
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         files, base = pafs.FileSystem.from_uri(self.root)
@@ -78,7 +80,11 @@ class TileWriter(DataSourceArrowWriter):
                 target = f"{folder}/{path.as_py()}"
                 parent = target.rsplit("/", 1)[0]
                 if parent not in made:
-                    files.create_dir(parent)
+                    # Not recursive: a task that outlives a failed write can't bring the removed folder back.
+                    at = f"{base}/{self.staging}"
+                    for name in parent[len(at) + 1 :].split("/"):
+                        at = f"{at}/{name}"
+                        files.create_dir(at, recursive=False)
                     made.add(parent)
                 with files.open_output_stream(target, compression=None) as out:
                     out.write(gzip.compress(tile.as_py(), mtime=0))
@@ -99,8 +105,14 @@ class TileWriter(DataSourceArrowWriter):
 
     def _clear(self, files: pafs.FileSystem, base: str) -> None:
         """Remove the folder that this write made for its tasks."""
-        if files.get_file_info(f"{base}/{self.staging}").type == pafs.FileType.Directory:
-            files.delete_dir(f"{base}/{self.staging}")
+        for attempt in range(5):  # a task that still writes can add a file while the folder is removed
+            if files.get_file_info(f"{base}/{self.staging}").type != pafs.FileType.Directory:
+                break
+            try:
+                files.delete_dir(f"{base}/{self.staging}")
+            except OSError:
+                if attempt == 4:
+                    raise
 
 
 class TileReader(DataSourceReader):
