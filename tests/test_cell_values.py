@@ -1,6 +1,6 @@
 """Values of cell groups at many zooms, which move the points and never their level rows."""
 
-from tessera.plans import heatmaps, legends
+from tessera.plans import heatmaps, legends, publishing
 from tessera.plans.datasets import AIS, VMS
 
 
@@ -33,3 +33,8 @@ def test_medians_move_points_only(spark, small):
 def test_approximate_quantiles_move_points_only(spark, small):
     exchanges = moves(legends.approx_cell_quantiles(spark, small))
     assert not any("cell" in line for line in exchanges)
+
+
+def test_published_legends_add_up_partials_as_stored(spark, small):
+    exchanges = moves(publishing.published_without_time(spark, small))
+    assert exchanges and not any("vessel_id" in line for line in exchanges)
